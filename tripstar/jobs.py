@@ -11,14 +11,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripstar.plans import analytics, profiling, reports
+from tripstar.functions.audit import default_as_of
+from tripstar.operators.quality import ChecksFailed, failed_checks
+from tripstar.plans import analytics, checks, profiling, refresh, reports
 from tripstar.plans import history as hist
-from tripstar.plans.warehouse import StarSchema
+from tripstar.plans.warehouse import DIMENSIONS, FACTS, StarSchema
 from tripstar.schemas import RAW_TABLES, SCHEMAS, SOURCE_TABLES
 from tripstar.session import work_dir
+from tripstar.sources import jdbc
+from tripstar.sources.audit import RunAudit
+from tripstar.sources.landing import extract_tables
+from tripstar.sources.staging import load_staging
 from tripstar.sources.store import TableStore, new_version
-from tripstar.sources.tables import Sources, table_path
+from tripstar.sources.tables import Sources, read_table, table_path
 from tripstar.streaming import daily_facts
 from tripstar.streaming.ingest import (
     foreach_batch, ingest_deduplicated, read_stream, run_to_completion, single_file_stream_path,
@@ -410,3 +417,89 @@ def streaming_daily_hotel_bookings(spark: SparkSession, source_dir: str,
         spark, source_dir, "hotel_bookings", ["trip_id"],
         lambda root: daily_facts.hotel_fact_stream(spark, root, star.dim_hotel, star.dim_date),
         state_dir, max_files_per_trigger)
+
+
+# Extract, load, checks and the nightly refresh.
+
+def _source_reader(spark: SparkSession, source_dir: str):
+    return lambda table: read_table(spark, source_dir, table)
+
+
+def extract_source_tables(spark: SparkSession, source_dir: str,
+                          landing_root: str | None = None) -> DataFrame:
+    """Land the seven source tables as CSV folders with an audit row each."""
+    root = landing_root or f"{work_dir(spark)}/landing"
+    audit = RunAudit(spark, f"{root}/_audit", new_version())
+    counts = extract_tables(spark, _source_reader(spark, source_dir), root, audit)
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows_extracted bigint")
+
+
+def load_staging_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land the sources, then load them into staging all or none."""
+    root = root or f"{work_dir(spark)}/loads/{new_version()}"
+    audit = RunAudit(spark, f"{root}/_audit", new_version())
+    extract_tables(spark, _source_reader(spark, source_dir), f"{root}/landing", audit)
+    load = load_staging(spark, f"{root}/landing", TableStore(spark, f"{root}/staging"), audit)
+    rows = [(t, load.rows_read[t], load.rows_loaded[t], load.published) for t in SOURCE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint, "
+                                       "published boolean")
+
+
+def jdbc_source_extract(spark: SparkSession, source_dir: str, url: str | None = None,
+                        num_partitions: int = 8) -> DataFrame:
+    """Read every source table over JDBC by key ranges and compare with the source.
+
+    Without a ``url`` the tables are first copied into an embedded in-memory
+    database visible only to this process.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:{new_version()};create=true"
+        for table in SOURCE_TABLES:
+            jdbc.write_table(read_table(spark, source_dir, table), url, table)
+    parts = []
+    for table in SOURCE_TABLES:
+        source = read_table(spark, source_dir, table)
+        back = jdbc.read_table(spark, url, table, num_partitions)
+        read_rows = back.agg(F.count(F.lit(1)).alias("rows_read"))
+        parts.append(read_rows.crossJoin(jdbc.same_multiset(source, back))
+                     .select(F.lit(table).alias("table_name"), "rows_read",
+                             F.col("matches").alias("matches_source")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def staging_constraint_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 28 staging constraints checked on the source tables."""
+    src = _sources(spark, source_dir)
+    return checks.staging_checks({name: src[name] for name in SOURCE_TABLES})
+
+
+def warehouse_quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                             report_only: bool = True) -> DataFrame:
+    """Build the marts as unpublished versions, run the 66 checks, then publish.
+
+    With ``report_only`` false a failed check stops the run and nothing is
+    published.
+    """
+    star = StarSchema.from_folder(spark, source_dir, as_of)
+    store = TableStore.default(spark)
+    versions = {name: store.write_version(star.table(name), name) for name in (*DIMENSIONS, *FACTS)}
+    candidates = {name: store.read_version(name, v) for name, v in versions.items()}
+    report = store.publish_one(checks.warehouse_checks(candidates), "warehouse_quality_report")
+    failed = failed_checks(report)
+    if failed and not report_only:
+        raise ChecksFailed(failed)
+    store.switch(versions)
+    return report
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
+                      report_only: bool = True, root: str | None = None) -> DataFrame:
+    """The nightly job end to end; returns one row per published table."""
+    root = root or f"{work_dir(spark)}/refresh"
+    as_of = as_of or default_as_of()
+    result = refresh.refresh_warehouse(spark, _source_reader(spark, source_dir), root, as_of,
+                                       report_only)
+    return refresh.refresh_summary(spark, result)

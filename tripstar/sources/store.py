@@ -32,11 +32,20 @@ def new_version() -> str:
 
 
 class TableStore:
-    """Named tables under one root folder, published through manifests."""
+    """Named tables under one root folder, published through manifests.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables are Parquet unless another format and its reader and writer
+    options are given (the CSV landing area uses this).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 write_options: Mapping[str, str] | None = None,
+                 read_options: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
+        self.write_options = dict(write_options or {})
+        self.read_options = dict(read_options or {})
 
     @classmethod
     def default(cls, spark: SparkSession, name: str = "warehouse") -> TableStore:
@@ -53,7 +62,7 @@ class TableStore:
                       partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` to a fresh version folder of ``table``; not yet current."""
         version = new_version()
-        writer = df.write.mode("errorifexists").format("parquet")
+        writer = df.write.mode("errorifexists").format(self.fmt).options(**self.write_options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self._data_path(table, version))
@@ -97,15 +106,18 @@ class TableStore:
     def current_version(self, table: str) -> str | None:
         return self.current_versions().get(table)
 
-    def read_version(self, table: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(self._data_path(table, version))
+    def read_version(self, table: str, version: str, schema=None) -> DataFrame:
+        reader = self.spark.read.format(self.fmt).options(**self.read_options)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(self._data_path(table, version))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema=None) -> DataFrame:
         """Current contents of ``table``; fails if it was never published."""
         version = self.current_version(table)
         if version is None:
             raise KeyError(f"table {table!r} has not been published in {self.root}")
-        return self.read_version(table, version)
+        return self.read_version(table, version, schema)
 
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
