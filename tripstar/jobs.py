@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.audit import default_as_of
 from tripstar.operators.quality import ChecksFailed, failed_checks
-from tripstar.plans import analytics, checks, profiling, refresh, reports
+from tripstar.plans import analytics, checks, network, profiling, refresh, reports
 from tripstar.plans import history as hist
 from tripstar.plans.warehouse import DIMENSIONS, FACTS, StarSchema
 from tripstar.schemas import RAW_TABLES, SCHEMAS, SOURCE_TABLES
@@ -503,3 +503,21 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime |
     result = refresh.refresh_warehouse(spark, _source_reader(spark, source_dir), root, as_of,
                                        report_only)
     return refresh.refresh_summary(spark, result)
+
+
+# The route network.
+
+def airport_hops_from_hub(spark: SparkSession, source_dir: str, origin: int | None = None) -> DataFrame:
+    """Fewest flight legs from the busiest departure airport to every airport."""
+    return network.airport_hops_from_hub(_sources(spark, source_dir).flight_bookings, origin)
+
+
+def airport_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport importance from seat-weighted booked routes."""
+    return network.airport_pagerank(_sources(spark, source_dir).flight_bookings)
+
+
+def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected parts of the undirected booked route network."""
+    src = _sources(spark, source_dir)
+    return network.route_network_components(src.airports, src.flight_bookings)
