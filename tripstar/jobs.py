@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.audit import default_as_of
 from tripstar.operators.quality import ChecksFailed, failed_checks
-from tripstar.plans import analytics, checks, network, profiling, refresh, reports
+from tripstar.functions.text import normalize_text
+from tripstar.operators import sampling
+from tripstar.operators.dedup import FLIGHT_KEY, distinct_flights
+from tripstar.plans import (
+    analytics, checks, forecast, network, profiling, refresh, reports, segments,
+)
 from tripstar.plans import history as hist
 from tripstar.plans.warehouse import DIMENSIONS, FACTS, StarSchema
 from tripstar.schemas import RAW_TABLES, SCHEMAS, SOURCE_TABLES
@@ -521,3 +526,31 @@ def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected parts of the undirected booked route network."""
     src = _sources(spark, source_dir)
     return network.route_network_components(src.airports, src.flight_bookings)
+
+
+# Sampling and models.
+
+def class_stratified_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01,
+                            seed: int = 20240101) -> DataFrame:
+    """A seeded sample of ``fraction`` of the seats of each cleaned travel class."""
+    seats = distinct_flights(_sources(spark, source_dir).flight_bookings)
+    seats = seats.withColumn("stratum", normalize_text("travel_class"))
+    drawn = sampling.stratified_sample(seats, "stratum", list(FLIGHT_KEY), fraction, seed)
+    return drawn.select("stratum", *SCHEMAS["flight_bookings"].fieldNames())
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
+    """Customers clustered by travel behaviour."""
+    src = _sources(spark, source_dir)
+    return segments.customer_segments(src.flight_bookings, src.hotel_bookings, src.customers,
+                                      k, seed)
+
+
+def daily_bookings_forecast(spark: SparkSession, source_dir: str,
+                            horizon_days: int = 28) -> DataFrame:
+    """Daily flight and hotel bookings forecast for the days after the history."""
+    star = StarSchema.from_folder(spark, source_dir)
+    volume = reports.daily_booking_volume(star.fact_daily_flight_bookings,
+                                          star.fact_daily_hotel_bookings)
+    series = forecast.daily_series(volume, star.dim_date)
+    return forecast.fit_and_forecast(series, horizon_days)
