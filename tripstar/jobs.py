@@ -312,9 +312,14 @@ def _stream_state_dir(spark: SparkSession, name: str, state_dir: str | None) ->
     return state_dir or f"{work_dir(spark)}/streams/{name}-{new_version()}"
 
 
+def _landing_path(source_dir: str, table: str, landing_path: str | None) -> str:
+    return landing_path or single_file_stream_path(table_path(source_dir, table))
+
+
 def _ingest_feed(spark: SparkSession, source_dir: str, table: str, key: list[str],
-                 state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_stream(spark, single_file_stream_path(table_path(source_dir, table)),
+                 state_dir: str, max_files_per_trigger: int | None = None,
+                 landing_path: str | None = None) -> DataFrame:
+    stream = read_stream(spark, _landing_path(source_dir, table, landing_path),
                          SCHEMAS[table], max_files_per_trigger)
     run_to_completion(ingest_deduplicated(stream, key, f"{state_dir}/{table}",
                                           f"{state_dir}/_checkpoints/{table}"))
@@ -322,23 +327,28 @@ def _ingest_feed(spark: SparkSession, source_dir: str, table: str, key: list[str
 
 
 def customer_change_history(spark: SparkSession, source_dir: str,
-                            state_dir: str | None = None) -> DataFrame:
+                            state_dir: str | None = None, landing_path: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Event-time customer history; the feed is ingested as a stream first."""
     state = _stream_state_dir(spark, "customer_updates", state_dir)
-    feed = _ingest_feed(spark, source_dir, "customer_updates", ["customer_id", "changed_at"], state)
+    feed = _ingest_feed(spark, source_dir, "customer_updates", ["customer_id", "changed_at"], state,
+                        max_files_per_trigger, landing_path)
     return hist.customer_change_history(_sources(spark, source_dir).customers, feed)
 
 
 def hotel_change_history(spark: SparkSession, source_dir: str,
-                         state_dir: str | None = None) -> DataFrame:
+                         state_dir: str | None = None, landing_path: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Event-time hotel history; the feed is ingested as a stream first."""
     state = _stream_state_dir(spark, "hotel_updates", state_dir)
-    feed = _ingest_feed(spark, source_dir, "hotel_updates", ["hotel_id", "changed_at"], state)
+    feed = _ingest_feed(spark, source_dir, "hotel_updates", ["hotel_id", "changed_at"], state,
+                        max_files_per_trigger, landing_path)
     return hist.hotel_change_history(_sources(spark, source_dir).hotel, feed)
 
 
 def customer_feed_upsert(spark: SparkSession, source_dir: str,
-                         state_dir: str | None = None) -> DataFrame:
+                         state_dir: str | None = None, landing_path: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Customers with the change feed merged in by key, latest change winning.
 
     The stream appends each distinct feed row once to the feed log; the
@@ -346,15 +356,18 @@ def customer_feed_upsert(spark: SparkSession, source_dir: str,
     or a late older row can never overwrite a newer state.
     """
     state = _stream_state_dir(spark, "customer_updates", state_dir)
-    feed = _ingest_feed(spark, source_dir, "customer_updates", ["customer_id", "changed_at"], state)
+    feed = _ingest_feed(spark, source_dir, "customer_updates", ["customer_id", "changed_at"], state,
+                        max_files_per_trigger, landing_path)
     return hist.customer_feed_upsert(_sources(spark, source_dir).customers, feed)
 
 
 def hotel_feed_upsert(spark: SparkSession, source_dir: str,
-                      state_dir: str | None = None) -> DataFrame:
+                      state_dir: str | None = None, landing_path: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Hotels with the change feed merged in by key, latest change winning."""
     state = _stream_state_dir(spark, "hotel_updates", state_dir)
-    feed = _ingest_feed(spark, source_dir, "hotel_updates", ["hotel_id", "changed_at"], state)
+    feed = _ingest_feed(spark, source_dir, "hotel_updates", ["hotel_id", "changed_at"], state,
+                        max_files_per_trigger, landing_path)
     return hist.hotel_feed_upsert(_sources(spark, source_dir).hotel, feed)
 
 
@@ -385,18 +398,24 @@ def late_update_quarantine(spark: SparkSession, source_dir: str,
 
 def flight_bookings_stream_ingest(spark: SparkSession, source_dir: str,
                                   state_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed flight bookings streamed into a deduplicated staging table."""
+                                  max_files_per_trigger: int | None = None,
+                                  landing_path: str | None = None) -> DataFrame:
+    """Landed flight bookings streamed into a deduplicated staging table.
+
+    Give the same ``state_dir`` to resume after a stop from saved progress.
+    """
     state = _stream_state_dir(spark, "flight_bookings", state_dir)
     return _ingest_feed(spark, source_dir, "flight_bookings",
-                        ["trip_id", "flight_number", "seat_number"], state, max_files_per_trigger)
+                        ["trip_id", "flight_number", "seat_number"], state, max_files_per_trigger,
+                        landing_path)
 
 
 def _daily_stream(spark: SparkSession, source_dir: str, table: str, key: list[str],
-                  make_fact, state_dir: str | None, max_files_per_trigger: int | None):
+                  make_fact, state_dir: str | None, max_files_per_trigger: int | None,
+                  landing_path: str | None):
     state = _stream_state_dir(spark, f"daily-{table}", state_dir)
     fact = make_fact(f"{state}/fact_state")
-    stream = read_stream(spark, single_file_stream_path(table_path(source_dir, table)),
+    stream = read_stream(spark, _landing_path(source_dir, table, landing_path),
                          SCHEMAS[table], max_files_per_trigger).dropDuplicates(key)
     run_to_completion(foreach_batch(stream, fact.handle, f"{state}/_checkpoints/{table}"))
     return fact.current()
@@ -404,24 +423,26 @@ def _daily_stream(spark: SparkSession, source_dir: str, table: str, key: list[st
 
 def streaming_daily_flight_bookings(spark: SparkSession, source_dir: str,
                                     state_dir: str | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = None,
+                                    landing_path: str | None = None) -> DataFrame:
     """Daily flight fact kept current from a stream of bookings."""
     star = StarSchema.from_folder(spark, source_dir)
     return _daily_stream(
         spark, source_dir, "flight_bookings", ["trip_id", "flight_number", "seat_number"],
         lambda root: daily_facts.flight_fact_stream(spark, root, star.dim_airlines, star.dim_date),
-        state_dir, max_files_per_trigger)
+        state_dir, max_files_per_trigger, landing_path)
 
 
 def streaming_daily_hotel_bookings(spark: SparkSession, source_dir: str,
                                    state_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None,
+                                   landing_path: str | None = None) -> DataFrame:
     """Daily hotel fact kept current from a stream of bookings."""
     star = StarSchema.from_folder(spark, source_dir)
     return _daily_stream(
         spark, source_dir, "hotel_bookings", ["trip_id"],
         lambda root: daily_facts.hotel_fact_stream(spark, root, star.dim_hotel, star.dim_date),
-        state_dir, max_files_per_trigger)
+        state_dir, max_files_per_trigger, landing_path)
 
 
 # Extract, load, checks and the nightly refresh.
