@@ -26,6 +26,7 @@ def spark():
     session = build_session("local[4]", "tripstar-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": os.path.join(scratch, "work"),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

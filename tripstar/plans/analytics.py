@@ -347,13 +347,22 @@ def approx_ticket_price_quantiles(bookings: DataFrame, accuracy: int = 10000) ->
                       F.col("q")[2].cast("int").alias("q75"))
 
 
-def approx_daily_unique_customers(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per day, with exact seats."""
+def approx_daily_unique_customers(bookings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per day from mergeable HLL sketches, with exact seats.
+
+    ``hll_sketch_agg`` (Apache DataSketches) keeps exact hashed coupons while
+    a day has few customers and switches to a 2^lg_config_k-bucket HLL
+    sketch (relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8% by
+    default) when it grows.  Sketches merge across partitions, so no
+    (day, customer) pairs are ever shuffled.
+    """
     rows = distinct_flights(bookings, ["customer_id", "departure_date"]).where(
         F.col("customer_id").isNotNull() & F.col("departure_date").isNotNull())
-    return rows.groupBy(F.col("departure_date").alias("day")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+    sketches = rows.groupBy(F.col("departure_date").alias("day")).agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"),
         F.count(F.lit(1)).alias("seats"))
+    return sketches.select("day", F.hll_sketch_estimate("sketch").cast("long")
+                           .alias("approx_customers"), "seats")
 
 
 def ticket_price_outliers(bookings: DataFrame, min_seats: int = 30,
