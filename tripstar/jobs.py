@@ -509,9 +509,9 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str, as_of: AsOf =
     With ``report_only`` false a failed check stops the run and nothing is
     published.
     """
-    star = StarSchema.from_folder(spark, source_dir, as_of)
+    star = StarSchema.with_distinct_bookings(_sources(spark, source_dir), as_of)
     store = TableStore.default(spark)
-    versions = {name: store.write_version(star.table(name), name) for name in (*DIMENSIONS, *FACTS)}
+    versions = store.write_versions({name: star.table(name) for name in (*DIMENSIONS, *FACTS)})
     candidates = {name: store.read_version(name, v) for name, v in versions.items()}
     report = store.publish_one(checks.warehouse_checks(candidates), "warehouse_quality_report")
     failed = failed_checks(report)

@@ -3,9 +3,9 @@
 Graphs are given as edge DataFrames.  Every iteration is a join of the
 current node state with the edges plus an aggregate, so vertices and edges
 stay distributed; the driver only loops and reads one convergence number
-per round.  Lineage is cut with ``DataFrame.checkpoint`` (reliable
-checkpoints in the session's checkpoint folder) every few rounds, so long
-runs neither grow their plans without bound nor lose state with an executor.
+per round.  Lineage is cut by writing the round's state as a Parquet table
+in the session's shared work folder, so long runs neither grow their plans
+without bound nor lose state with an executor.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.sources.store import materialize
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph-state")
 
 
 def shortest_hops(edges: DataFrame, origin, max_rounds: int = 10_000,

@@ -23,18 +23,34 @@ from pyspark.sql import functions as F
 from tripstar.functions.audit import with_audit_columns
 from tripstar.functions.dates import stay_nights, stay_total_price
 from tripstar.functions.keys import surrogate_key
-from tripstar.operators.dedup import distinct_flights, distinct_stays
+from tripstar.operators.dedup import FLIGHT_KEY, HOTEL_KEY, distinct_flights, distinct_stays
 from tripstar.operators.joins import calendar_lookup, lookup
 
 AsOf = dt.datetime | str | None
 
 
+def _flights(bookings: DataFrame, deduplicated: bool, columns=None) -> DataFrame:
+    if deduplicated:
+        return bookings if columns is None else bookings.select(*FLIGHT_KEY, *columns)
+    return distinct_flights(bookings, columns)
+
+
+def _stays(bookings: DataFrame, deduplicated: bool, columns=None) -> DataFrame:
+    if deduplicated:
+        return bookings if columns is None else bookings.select(*HOTEL_KEY, *columns)
+    return distinct_stays(bookings, columns)
+
+
 def fact_flight_bookings(bookings: DataFrame, dim_customers: DataFrame,
                          dim_airlines: DataFrame, dim_aircrafts: DataFrame,
                          dim_airports: DataFrame, dim_date: DataFrame,
-                         as_of: AsOf = None) -> DataFrame:
-    """One row per distinct seat booking, resolved against the dimensions."""
-    rows = distinct_flights(bookings)
+                         as_of: AsOf = None, deduplicated: bool = False) -> DataFrame:
+    """One row per distinct seat booking, resolved against the dimensions.
+
+    With ``deduplicated`` the bookings are known to be distinct already (a
+    staging table) and the plan has no shuffle at all.
+    """
+    rows = _flights(bookings, deduplicated)
     rows = lookup(rows, dim_customers, "customer_id", "nk_customer_id",
                   {"sk_customer_id": "sk_customer_id"})
     rows = lookup(rows, dim_airlines, "airline_id", "nk_airline_id",
@@ -58,9 +74,10 @@ def fact_flight_bookings(bookings: DataFrame, dim_customers: DataFrame,
 
 
 def fact_hotel_bookings(bookings: DataFrame, dim_customers: DataFrame, dim_hotel: DataFrame,
-                        dim_date: DataFrame, as_of: AsOf = None) -> DataFrame:
+                        dim_date: DataFrame, as_of: AsOf = None,
+                        deduplicated: bool = False) -> DataFrame:
     """One row per distinct stay with calendar-matched dates, nights and total."""
-    rows = distinct_stays(bookings)
+    rows = _stays(bookings, deduplicated)
     rows = lookup(rows, dim_customers, "customer_id", "nk_customer_id",
                   {"sk_customer_id": "sk_customer_id"})
     rows = lookup(rows, dim_hotel, "hotel_id", "nk_hotel_id", {"sk_hotel_id": "sk_hotel_id"})
@@ -79,9 +96,9 @@ def fact_hotel_bookings(bookings: DataFrame, dim_customers: DataFrame, dim_hotel
 
 
 def daily_flight_rows(bookings: DataFrame, dim_airlines: DataFrame,
-                      dim_date: DataFrame) -> DataFrame:
+                      dim_date: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Distinct seats with their calendar day and airline surrogate key."""
-    rows = distinct_flights(bookings, ["customer_id", "airline_id", "departure_date", "price"])
+    rows = _flights(bookings, deduplicated, ["customer_id", "airline_id", "departure_date", "price"])
     rows = calendar_lookup(rows, dim_date, "departure_date", "booking_date")
     return lookup(rows, dim_airlines, "airline_id", "nk_airline_id",
                   {"airline_key": "sk_airline_id"})
@@ -97,17 +114,19 @@ def aggregate_daily_flights(rows: DataFrame) -> DataFrame:
 
 
 def fact_daily_flight_bookings(bookings: DataFrame, dim_airlines: DataFrame,
-                               dim_date: DataFrame, as_of: AsOf = None) -> DataFrame:
+                               dim_date: DataFrame, as_of: AsOf = None,
+                               deduplicated: bool = False) -> DataFrame:
     """Daily flight fact per departure day and airline (surrogate key)."""
-    daily = aggregate_daily_flights(daily_flight_rows(bookings, dim_airlines, dim_date))
+    daily = aggregate_daily_flights(daily_flight_rows(bookings, dim_airlines, dim_date,
+                                                      deduplicated))
     return with_audit_columns(daily, as_of)
 
 
 def daily_hotel_rows(bookings: DataFrame, dim_hotel: DataFrame,
-                     dim_date: DataFrame) -> DataFrame:
+                     dim_date: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Distinct stays with calendar-matched dates, matched hotel and nights."""
-    rows = distinct_stays(bookings, ["customer_id", "hotel_id", "check_in_date",
-                                     "check_out_date", "price", "breakfast_included"])
+    rows = _stays(bookings, deduplicated, ["customer_id", "hotel_id", "check_in_date",
+                                           "check_out_date", "price", "breakfast_included"])
     rows = calendar_lookup(rows, dim_date, "check_in_date", "booking_date")
     rows = calendar_lookup(rows, dim_date, "check_out_date", "checkout_day")
     rows = lookup(rows, dim_hotel, "hotel_id", "nk_hotel_id", {"matched_hotel_id": "nk_hotel_id"})
@@ -126,7 +145,8 @@ def aggregate_daily_hotels(rows: DataFrame) -> DataFrame:
 
 
 def fact_daily_hotel_bookings(bookings: DataFrame, dim_hotel: DataFrame,
-                              dim_date: DataFrame, as_of: AsOf = None) -> DataFrame:
+                              dim_date: DataFrame, as_of: AsOf = None,
+                              deduplicated: bool = False) -> DataFrame:
     """Daily hotel fact per check-in day and hotel (natural key)."""
-    daily = aggregate_daily_hotels(daily_hotel_rows(bookings, dim_hotel, dim_date))
+    daily = aggregate_daily_hotels(daily_hotel_rows(bookings, dim_hotel, dim_date, deduplicated))
     return with_audit_columns(daily, as_of)

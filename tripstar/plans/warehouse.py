@@ -12,8 +12,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tripstar.operators.dedup import distinct_flights, distinct_stays
 from tripstar.plans import dimensions as dims
 from tripstar.plans import facts
+from tripstar.sources.store import materialize
 from tripstar.sources.tables import Sources
 
 AsOf = dt.datetime | str | None
@@ -25,11 +27,17 @@ FACTS = ("fact_flight_bookings", "fact_hotel_bookings", "fact_daily_flight_booki
 
 
 class StarSchema:
-    """Dimensions and facts over ``tables`` (anything indexable by table name)."""
+    """Dimensions and facts over ``tables`` (anything indexable by table name).
 
-    def __init__(self, tables, as_of: AsOf = None):
+    ``deduplicated`` declares the booking tables distinct already (staging
+    tables, or bookings deduplicated once and checkpointed), so the facts
+    skip their own deduplication shuffle.
+    """
+
+    def __init__(self, tables, as_of: AsOf = None, deduplicated: bool = False):
         self.tables = tables
         self.as_of = as_of
+        self.deduplicated = deduplicated
 
     @classmethod
     def from_folder(cls, spark, source_dir: str, as_of: AsOf = None) -> StarSchema:
@@ -63,22 +71,37 @@ class StarSchema:
     def fact_flight_bookings(self) -> DataFrame:
         return facts.fact_flight_bookings(
             self.tables["flight_bookings"], self.dim_customers, self.dim_airlines,
-            self.dim_aircrafts, self.dim_airports, self.dim_date, self.as_of)
+            self.dim_aircrafts, self.dim_airports, self.dim_date, self.as_of, self.deduplicated)
 
     @cached_property
     def fact_hotel_bookings(self) -> DataFrame:
         return facts.fact_hotel_bookings(self.tables["hotel_bookings"], self.dim_customers,
-                                         self.dim_hotel, self.dim_date, self.as_of)
+                                         self.dim_hotel, self.dim_date, self.as_of,
+                                         self.deduplicated)
 
     @cached_property
     def fact_daily_flight_bookings(self) -> DataFrame:
         return facts.fact_daily_flight_bookings(self.tables["flight_bookings"],
-                                                self.dim_airlines, self.dim_date, self.as_of)
+                                                self.dim_airlines, self.dim_date, self.as_of,
+                                                self.deduplicated)
 
     @cached_property
     def fact_daily_hotel_bookings(self) -> DataFrame:
         return facts.fact_daily_hotel_bookings(self.tables["hotel_bookings"], self.dim_hotel,
-                                               self.dim_date, self.as_of)
+                                               self.dim_date, self.as_of, self.deduplicated)
+
+    @classmethod
+    def with_distinct_bookings(cls, tables, as_of: AsOf = None) -> StarSchema:
+        """Deduplicate each booking table once, write it to the shared folder,
+        and build every fact from that: one shuffle per booking table instead
+        of one per fact."""
+        staged = {name: tables[name] for name in (
+            "aircrafts", "airlines", "airports", "customers", "hotel", "calendar_days")}
+        staged["flight_bookings"] = materialize(distinct_flights(tables["flight_bookings"]),
+                                                "distinct_flight_bookings")
+        staged["hotel_bookings"] = materialize(distinct_stays(tables["hotel_bookings"]),
+                                               "distinct_hotel_bookings")
+        return cls(staged, as_of, deduplicated=True)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,20 @@ class TableStore:
         writer.save(self._data_path(table, version))
         return version
 
+    def write_versions(self, tables: Mapping[str, DataFrame], parallelism: int = 4,
+                       partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
+        """Write several tables as fresh versions, submitting the Spark jobs
+        concurrently so small tables fill task slots a large one leaves idle.
+        Nothing becomes current; a failure propagates after all writes end."""
+        names = list(tables)
+        if parallelism <= 1 or len(names) <= 1:
+            return {n: self.write_version(tables[n], n, (partition_by or {}).get(n, ()))
+                    for n in names}
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {n: pool.submit(self.write_version, tables[n], n,
+                                      (partition_by or {}).get(n, ())) for n in names}
+            return {n: futures[n].result() for n in names}
+
     def switch(self, versions: Mapping[str, str]) -> None:
         """Make the given table versions current, all in one manifest."""
         rows = [(table, version) for table, version in versions.items()]
@@ -80,8 +95,7 @@ class TableStore:
     def publish(self, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
         """Write all tables, then switch them together; returns the versions."""
-        versions = {name: self.write_version(df, name, (partition_by or {}).get(name, ()))
-                    for name, df in tables.items()}
+        versions = self.write_versions(tables, partition_by=partition_by)
         self.switch(versions)
         return versions
 
@@ -121,3 +135,15 @@ class TableStore:
 
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder and read it back.
+
+    This cuts lineage like a checkpoint, but computes the input only once and
+    keeps it columnar, so later reads prune columns and push filters down.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/materialized/{name}-{new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
