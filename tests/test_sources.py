@@ -156,3 +156,19 @@ def test_missing_source_fails_the_refresh(spark, scratch_dir, small_dir):
         refresh_warehouse(spark, missing, root, dt.datetime(2024, 3, 2), report_only=True)
     assert warehouse.current_versions() == before
     assert warehouse.read("fact_hotel_bookings").count() == len(ROWS["hotel_bookings"])
+
+
+def test_calendar_seed_and_views(spark, scratch_dir):
+    seed = f"{scratch_dir}/calendar.csv"
+    with open(seed, "w") as handle:
+        handle.write("date_id,date_actual\n20240101,2024-01-01\n20240102,2024-01-02\n")
+    from tripstar.sources.tables import read_calendar_seed, register_views
+    calendar = read_calendar_seed(spark, seed)
+    assert [tuple(r) for r in calendar.collect()] == [(20240101, D(2024, 1, 1)),
+                                                      (20240102, D(2024, 1, 2))]
+    register_views({"calendar_days": calendar}, prefix="seed_")
+    assert spark.sql("SELECT count(*) FROM seed_calendar_days").first()[0] == 2
+    store = TableStore(spark, f"{scratch_dir}/store")
+    store.publish({"dim_date": calendar})
+    assert store.register_views("wh_") == ["wh_dim_date"]
+    assert spark.sql("SELECT max(date_id) FROM wh_dim_date").first()[0] == 20240102

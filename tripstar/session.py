@@ -25,6 +25,10 @@ SESSION_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming deduplication keeps every seen key; RocksDB keeps that state
+    # on executor disks instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"

@@ -136,6 +136,14 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose every current table as a temporary view for ``spark.sql``."""
+        names = []
+        for table, version in sorted(self.current_versions().items()):
+            self.read_version(table, version).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
 
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.

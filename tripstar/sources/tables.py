@@ -17,6 +17,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def read_calendar_seed(spark: SparkSession, path: str) -> DataFrame:
+    """A calendar seed CSV (``date_id,date_actual`` with a header), typed."""
+    return (spark.read.schema(SCHEMAS["calendar_days"])
+            .option("header", "true").option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
+            .csv(path))
+
+
+def register_views(tables: dict[str, DataFrame], prefix: str = "") -> list[str]:
+    """Expose tables unchanged under stable names for ``spark.sql``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in tables]
+
+
 class Sources:
     """Lazy access to the raw tables of one landing folder by name."""
 
