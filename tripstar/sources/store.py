@@ -84,8 +84,13 @@ class TableStore:
             return {n: futures[n].result() for n in names}
 
     def switch(self, versions: Mapping[str, str]) -> None:
-        """Make the given table versions current, all in one manifest."""
-        rows = [(table, version) for table, version in versions.items()]
+        """Make the given table versions current, all in one manifest.
+
+        Each manifest lists every current table, so readers need only the
+        newest one.  A store has a single writer at a time.
+        """
+        current = {**self.current_versions(), **versions}
+        rows = sorted(current.items())
         manifest = new_version()
         (self.spark.createDataFrame(rows, "table_name string, version string")
          .coalesce(1)
@@ -107,15 +112,18 @@ class TableStore:
         return self.read_version(table, version)
 
     def current_versions(self) -> dict[str, str]:
-        """Current version of every published table."""
+        """Current version of every published table, from the newest manifest."""
         try:
-            log = self.spark.read.schema("table_name string, version string, m string") \
-                .json(self._manifest_root())
+            listing = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+                       .load(self._manifest_root()).select("m"))
+            newest = listing.agg(F.max("m")).first()[0]
         except AnalysisException:
             return {}
-        latest = (log.groupBy("table_name")
-                  .agg(F.max_by("version", "m").alias("version")))
-        return {row["table_name"]: row["version"] for row in latest.collect()}
+        if newest is None:
+            return {}
+        manifest = self.spark.read.schema("table_name string, version string") \
+            .json(f"{self._manifest_root()}/m={newest}")
+        return {row["table_name"]: row["version"] for row in manifest.collect()}
 
     def current_version(self, table: str) -> str | None:
         return self.current_versions().get(table)
