@@ -9,11 +9,11 @@ the session's table store and return the published contents.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.functions.audit import default_as_of
 from tripstar.operators.quality import ChecksFailed, failed_checks
 from tripstar.functions.text import normalize_text
 from tripstar.operators import sampling
@@ -523,9 +523,17 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str, as_of: AsOf =
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
                       report_only: bool = True, root: str | None = None) -> DataFrame:
-    """The nightly job end to end; returns one row per published table."""
-    root = root or f"{work_dir(spark)}/refresh"
-    as_of = as_of or default_as_of()
+    """The nightly job end to end; returns one row per published table.
+
+    Each source folder gets its own warehouse (and history) under the shared
+    work folder unless ``root`` is given.  ``as_of`` defaults to the current
+    second, so a rerun later the same day is a new snapshot run.
+    """
+    if root is None:
+        digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+        root = f"{work_dir(spark)}/refresh/{digest}"
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     result = refresh.refresh_warehouse(spark, _source_reader(spark, source_dir), root, as_of,
                                        report_only)
     return refresh.refresh_summary(spark, result)
