@@ -113,6 +113,13 @@ def daily_booking_volume(spark: SparkSession, source_dir: str) -> DataFrame:
                                         star.fact_daily_hotel_bookings)
 
 
+def daily_booking_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flight and hotel bookings and revenue per calendar day."""
+    star = StarSchema.from_folder(spark, source_dir)
+    return reports.daily_booking_revenue(star.fact_daily_flight_bookings,
+                                         star.fact_daily_hotel_bookings)
+
+
 def ticket_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean ticket price per departure day across airlines."""
     star = StarSchema.from_folder(spark, source_dir)

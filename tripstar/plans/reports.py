@@ -42,3 +42,20 @@ def ticket_price_trend(bookings: DataFrame, dim_date: DataFrame) -> DataFrame:
     return (rows.groupBy(F.col("day").alias("departure_date"))
             .agg(F.count("price").alias("priced_seats"),
                  F.avg("price").cast("double").alias("avg_ticket_price")))
+
+
+def daily_booking_revenue(daily_flight: DataFrame, daily_hotel: DataFrame) -> DataFrame:
+    """Ticket revenue and stay revenue per calendar day, next to the bookings.
+
+    Revenue is the sum of the daily facts' revenue (NULL when no booking of
+    that day and kind has a known amount); stay revenue is credited to the
+    check-in day, as in the daily hotel fact.
+    """
+    flights = daily_flight.select("booking_date", F.lit("flight").alias("kind"),
+                                  "total_bookings", "total_revenue")
+    stays = daily_hotel.select("booking_date", F.lit("hotel").alias("kind"),
+                               "total_bookings", "total_revenue")
+    return (flights.unionByName(stays)
+            .groupBy("booking_date", "kind")
+            .agg(F.sum("total_bookings").cast("long").alias("bookings"),
+                 F.sum("total_revenue").cast("long").alias("revenue")))
