@@ -8,7 +8,9 @@ batch adds to a group only the pairs not seen in any earlier batch.
 
 State lives in two batch-keyed folders under ``root``:
 
-* ``pairs/batch_id=N``: pairs first seen in batch N;
+* ``pairs/batch_id=N``: pairs first seen in batch N, sorted by the month of
+  their day, so Parquet statistics let a batch skip the months it does not
+  touch;
 * ``fact/batch_id=N``: the whole fact after batch N, the upsert of batch N's
   changed groups into the fact after batch N-1.
 
@@ -29,6 +31,10 @@ from tripstar.functions.dates import stay_nights, stay_total_price
 from tripstar.operators.joins import calendar_lookup, lookup
 
 
+# Month standing for rows without a day in the pairs' month column.
+_NO_DAY = "0001-01-01"
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                     how: str) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
@@ -70,13 +76,19 @@ class DailyFactStream:
         rows = self.prepare(batch)
         delta = rows.groupBy(*self.group).agg(*[expr.alias(n) for n, expr in self.partials.items()])
 
+        day = self.group[0]
+        month = F.coalesce(F.trunc(F.col(day), "month"), F.lit(_NO_DAY).cast("date"))
         pairs = rows.where(F.col("customer_id").isNotNull()) \
-            .select(*self.group, "customer_id").distinct()
+            .select(*self.group, "customer_id").distinct().withColumn("month", month)
         seen = self._read_batches("pairs", batch_id)
         if seen is not None:
+            months = [r[0] for r in pairs.select("month").distinct().collect()]
+            seen = seen.where(F.col("month").isin(
+                [F.lit(m.isoformat()).cast("date") for m in months]))
             pairs = _null_safe_join(pairs, seen.select(*self.group, "customer_id"),
                                     [*self.group, "customer_id"], "left_anti")
-        pairs.write.mode("overwrite").parquet(f"{self.root}/pairs/batch_id={batch_id}")
+        pairs.sortWithinPartitions("month").write.mode("overwrite") \
+            .parquet(f"{self.root}/pairs/batch_id={batch_id}")
         new_pairs = self.spark.read.parquet(f"{self.root}/pairs/batch_id={batch_id}")
         customers = new_pairs.groupBy(*self.group).agg(F.count(F.lit(1)).alias("customers"))
         delta = _null_safe_join(delta, customers, self.group, "left") \
