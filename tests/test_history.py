@@ -119,3 +119,11 @@ def test_state_after_every_change_equals_upsert(spark, data_root):
     late = hist.customer_state_as_of(customers, feed, dt.datetime(2100, 1, 1))
     upsert = hist.customer_feed_upsert(customers, feed)
     assert sorted(map(tuple, late.collect()), key=repr) == sorted(map(tuple, upsert.collect()), key=repr)
+
+
+def test_replay_refuses_duplicate_base_keys(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    hotel = read_table(spark, source, "hotel")
+    twice = hotel.unionByName(hotel.limit(1).withColumn("city", F.lit("Elsewhere")))
+    with pytest.raises(h.HistoryError):
+        hist.hotel_snapshot(twice, read_table(spark, source, "hotel_updates"))
