@@ -10,7 +10,7 @@ without bound nor lose state with an executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripstar.sources.store import materialize
@@ -84,8 +84,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
                            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
                                                             + dangling / F.lit(n)))
                            .alias("rank")))
-        updated = _cut(updated)
-        moved = updated.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
+        watch = Observation(f"pagerank-round-{round_}")
+        updated = _cut(updated.observe(watch, F.max(
+            F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("moved")))
+        moved = watch.get["moved"]
         ranks = updated.select("node", "has_out", "rank")
         if moved is None or moved < tolerance:
             break
