@@ -21,7 +21,8 @@ LAZY_QUERIES = (
     "raw_null_profile", "booking_key_duplicates", "booking_orphan_references",
     "dedupe_hotel_bookings", "customer_country_variants", "calendar_coverage_gaps",
     "shared_dimension_names", "customer_state_as_of", "customer_country_at_departure",
-    "staging_constraint_report", "class_stratified_sample",
+    "staging_constraint_report", "class_stratified_sample", "daily_booking_revenue",
+    "airline_market_share_monthly", "customer_cohort_activity",
 )
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",

@@ -238,6 +238,16 @@ def top_customers_by_bookings(spark: SparkSession, source_dir: str, top: int = 2
     return analytics.top_customers_by_bookings(_sources(spark, source_dir).flight_bookings, top)
 
 
+def airline_market_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airline seats and revenue per month with their shares of the month."""
+    return analytics.airline_market_share_monthly(_sources(spark, source_dir).flight_bookings)
+
+
+def customer_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by first departure month, followed over later months."""
+    return analytics.customer_cohort_activity(_sources(spark, source_dir).flight_bookings)
+
+
 def ticket_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seats priced far from their route and class mean."""
     return analytics.ticket_price_outliers(_sources(spark, source_dir).flight_bookings)

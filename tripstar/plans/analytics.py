@@ -426,3 +426,42 @@ def seat_double_bookings(bookings: DataFrame) -> DataFrame:
             .agg(F.count_distinct("trip_id").alias("trips"),
                  F.min("trip_id").alias("min_trip_id"), F.max("trip_id").alias("max_trip_id"))
             .where(F.col("trips") >= 2))
+
+
+def airline_market_share_monthly(bookings: DataFrame) -> DataFrame:
+    """Each airline's seats and revenue per departure month and its share of the month.
+
+    Shares come from a window over the month's airline rows, already one row
+    per airline, so the window is bounded by the number of airlines.
+    """
+    rows = distinct_flights(bookings, ["airline_id", "departure_date", "price"]) \
+        .where(F.col("departure_date").isNotNull())
+    monthly = rows.groupBy(month_start("departure_date").alias("month"), "airline_id").agg(
+        F.count(F.lit(1)).alias("seats"), _revenue().alias("revenue"))
+    month = Window.partitionBy("month")
+    return monthly.select(
+        "month", "airline_id", "seats", "revenue",
+        (F.col("seats") / F.sum("seats").over(month)).alias("seat_share"),
+        _ratio(F.col("revenue"), F.sum("revenue").over(month)).alias("revenue_share"))
+
+
+def customer_cohort_activity(bookings: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first departure, followed over time.
+
+    Seats and spend are first reduced to one row per customer and month, so the
+    per-customer window that finds the first month holds at most one row per
+    month, whatever the size of the account.
+    """
+    rows = distinct_flights(bookings, ["customer_id", "departure_date", "price"]).where(
+        F.col("customer_id").isNotNull() & F.col("departure_date").isNotNull())
+    per_month = rows.groupBy("customer_id", month_start("departure_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("seats"), F.sum(F.col("price").cast("long")).alias("spend"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    tagged = per_month.withColumn("cohort_month", cohort)
+    since = (F.year("month") - F.year("cohort_month")) * 12 \
+        + F.month("month") - F.month("cohort_month")
+    return (tagged.groupBy("cohort_month", "month")
+            .agg(F.count(F.lit(1)).alias("active_customers"),
+                 F.sum("seats").cast("long").alias("seats"),
+                 F.sum("spend").cast("long").alias("spend"))
+            .withColumn("months_since_first", since.cast("int")))
