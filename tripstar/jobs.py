@@ -528,9 +528,13 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str, as_of: AsOf =
     """
     star = StarSchema.with_distinct_bookings(_sources(spark, source_dir), as_of)
     store = TableStore.default(spark)
-    versions = store.write_versions({name: star.table(name) for name in (*DIMENSIONS, *FACTS)})
+    observed = {name: checks.observe_nulls(star.table(name), name)
+                for name in (*DIMENSIONS, *FACTS)}
+    versions = store.write_versions({name: df for name, (df, _) in observed.items()})
     candidates = {name: store.read_version(name, v) for name, v in versions.items()}
-    report = store.publish_one(checks.warehouse_checks(candidates), "warehouse_quality_report")
+    nulls = {name: obs for name, (_, obs) in observed.items()}
+    report = store.publish_one(checks.warehouse_checks(candidates, nulls),
+                               "warehouse_quality_report")
     failed = failed_checks(report)
     if failed and not report_only:
         raise ChecksFailed(failed)
