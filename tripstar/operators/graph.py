@@ -53,8 +53,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     ``edges`` has ``src, dst, weight``; nodes are the edges' endpoints.  A
     node's outgoing weights are normalised to transition probabilities; the
     rank of nodes without outgoing edges is spread evenly.  Each round's
-    ranks (one row per node) are checkpointed, since the next round reads
-    them twice (flow along edges and dangling mass).  Iteration stops when no node's
+    ranks (one row per node) are written to the shared folder, since the next
+    round reads them twice (flow along edges and dangling mass); the change
+    per round is observed during that write.  Iteration stops when no node's
     rank moves by more than ``tolerance`` relative to its value in one round;
     with contraction factor ``damping`` the remaining error is then below
     ``tolerance * damping / (1 - damping)`` relative.  Returns ``node, rank``
