@@ -127,3 +127,26 @@ def test_replay_refuses_duplicate_base_keys(spark, data_root):
     twice = hotel.unionByName(hotel.limit(1).withColumn("city", F.lit("Elsewhere")))
     with pytest.raises(h.HistoryError):
         hist.hotel_snapshot(twice, read_table(spark, source, "hotel_updates"))
+
+
+def test_state_as_of_any_instant_matches_brute_force(spark, data_root):
+    import datetime as dt_
+
+    from tests.compare import assert_same_rows, duckdb_over
+    from tripstar import jobs
+    source = os.path.join(data_root, "odd")
+    when = dt_.datetime(2024, 6, 15, 12, 0)
+    got = jobs.customer_state_as_of(spark, source, when).toPandas()
+    expected = duckdb_over(source).execute("""
+        WITH feed AS (SELECT DISTINCT * FROM customer_updates
+                      WHERE changed_at <= TIMESTAMP '2024-06-15 12:00:00'),
+        ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC) AS r
+                   FROM feed)
+        SELECT customer_id, customer_first_name, customer_family_name, customer_gender,
+               customer_birth_date, customer_country, customer_phone_number,
+               changed_at AS state_changed_at
+        FROM ranked WHERE r = 1
+        UNION ALL
+        SELECT c.*, NULL FROM customers c
+        WHERE c.customer_id NOT IN (SELECT customer_id FROM feed)""").to_arrow_table().to_pandas()
+    assert_same_rows(got, expected)
