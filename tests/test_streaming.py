@@ -120,3 +120,22 @@ def test_quarantine_holds_only_late_rows(spark, data_root):
     got = jobs.late_update_quarantine(spark, source).toPandas()
     assert (got["delay_hours"] > 24).all()
     assert not got.duplicated(["feed", "entity_id", "changed_at"]).any()
+
+
+def test_quarantine_limit_is_a_parameter(spark, data_root):
+    import datetime as dt
+
+    from tests.compare import duckdb_over
+    source = os.path.join(data_root, "odd")
+    got = jobs.late_update_quarantine(spark, source, dt.timedelta(hours=48)).toPandas()
+    expected = duckdb_over(source).execute("""
+        SELECT DISTINCT 'customer_updates' AS feed, customer_id AS entity_id, changed_at, loaded_at,
+               epoch_us(loaded_at - changed_at) / 3600000000.0 AS delay_hours
+        FROM customer_updates WHERE loaded_at - changed_at > INTERVAL 48 HOUR
+        UNION ALL
+        SELECT DISTINCT 'hotel_updates', hotel_id, changed_at, loaded_at,
+               epoch_us(loaded_at - changed_at) / 3600000000.0
+        FROM hotel_updates WHERE loaded_at - changed_at > INTERVAL 48 HOUR""") \
+        .to_arrow_table().to_pandas()
+    assert_same_rows(got[list(expected.columns)], expected)
+    assert len(got) < len(jobs.late_update_quarantine(spark, source).toPandas())
