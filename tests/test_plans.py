@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -51,3 +52,14 @@ def test_booking_scans_read_only_needed_columns(spark, small_dir):
 def test_calendar_is_broadcast(spark, small_dir):
     plan = _plan(jobs.daily_booking_volume(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_fact_from_distinct_staging_needs_no_shuffle(spark, small_dir):
+    from tripstar.plans.warehouse import StarSchema
+    from tripstar.sources.tables import Sources
+    star = StarSchema(Sources(spark, small_dir), deduplicated=True)
+    shuffles = re.compile(r"^\(\d+\) Exchange$", re.MULTILINE)
+    plan = _plan(star.fact_flight_bookings)
+    assert not shuffles.findall(plan) and "SortMergeJoin" not in plan
+    raw = _plan(StarSchema.from_folder(spark, small_dir).fact_flight_bookings)
+    assert len(shuffles.findall(raw)) == 1
