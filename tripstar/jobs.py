@@ -103,7 +103,8 @@ def fact_daily_hotel_bookings(spark: SparkSession, source_dir: str,
 def daily_hotel_avg_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average room price per check-in day and hotel name, in date order."""
     star = StarSchema.from_folder(spark, source_dir)
-    return reports.daily_hotel_avg_price(star.fact_daily_hotel_bookings, star.dim_hotel)
+    return reports.daily_hotel_avg_price_from_bookings(star.tables["hotel_bookings"],
+                                                       star.dim_hotel, star.dim_date)
 
 
 def daily_booking_volume(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.operators.dedup import distinct_flights
+from tripstar.operators.dedup import distinct_flights, distinct_stays
 from tripstar.operators.joins import calendar_lookup
 
 
@@ -26,6 +26,20 @@ def daily_hotel_avg_price(daily_hotel: DataFrame, dim_hotel: DataFrame) -> DataF
             .orderBy(F.asc_nulls_last("booking_date")))
 
 
+def daily_hotel_avg_price_from_bookings(stays: DataFrame, dim_hotel: DataFrame,
+                                        dim_date: DataFrame) -> DataFrame:
+    """The flagship report straight from the bookings.
+
+    Equal to grouping the daily hotel fact, but the one full shuffle
+    (deduplication) carries only the key, hotel, check-in day and price.
+    """
+    rows = distinct_stays(stays, ["hotel_id", "check_in_date", "price"])
+    rows = calendar_lookup(rows, dim_date, "check_in_date", "booking_date")
+    daily = (rows.groupBy("booking_date", F.col("hotel_id").alias("nk_hotel_id"))
+             .agg(F.avg("price").cast("double").alias("avg_room_price")))
+    return daily_hotel_avg_price(daily, dim_hotel)
+
+
 def daily_booking_volume(daily_flight: DataFrame, daily_hotel: DataFrame) -> DataFrame:
     """Flight and hotel bookings per calendar day (NULL day: off-calendar)."""
     flights = daily_flight.select("booking_date", F.lit("flight").alias("kind"), "total_bookings")
