@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.mixing import count_words, mix_sources
 from tripstar.llm.near_duplicates import near_duplicate_classes
-from tripstar.llm.quality import rate_documents
+from tripstar.llm.quality import good_documents
 from tripstar.llm.sentence_pieces import encode_documents
 from tripstar.sources.store import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rated = rate_documents(docs)
-    return rated.where("kept").select(*docs.columns)
+    return good_documents(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.sources.store import materialize
+
 WHITE = r"[\x20\x09-\x0D]+"
 
 # Shares of characters in ordinary prose: lower-case and other letters, capitals,
@@ -136,6 +138,15 @@ def rate_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> D
     return rated.select(*(F.col(f"`{c}`") for c in own if c not in added), *added)
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep.
+
+    The ratings are written before the filter applies.  Spark would otherwise
+    push the filter below them and repeat their work for every array element.
+    """
+    return materialize(rate_documents(docs), "rated-documents").where("kept").select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, distances and verdict of every document, without its text."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang")
