@@ -16,11 +16,14 @@ import pyarrow.compute as pc
 def bounded_chunks(batches: Iterable[pa.RecordBatch], column: str,
                    max_bytes: int = 16 << 20) -> Iterator[pa.Table]:
     """Regroup a task's batches so that ``column`` holds about ``max_bytes``
-    in each chunk, or a single row that is longer.  Order is kept."""
+    in each chunk (items, for a list column), or a single row that is longer.
+    Order is kept."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        values = batch.column(column)
+        lengths = pc.fill_null(pc.list_value_length(values) if pa.types.is_list(values.type)
+                               else pc.binary_length(values), 0)
         ends = np.cumsum(np.asarray(lengths, dtype=np.int64))
         start = 0
         while start < batch.num_rows:

@@ -192,7 +192,7 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
-        for chunk in bounded_chunks(batches, text):
+        for chunk in bounded_chunks(batches, text, 6 << 20):
             ids, lengths = model.encode(text_array(chunk, text))
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
@@ -209,11 +209,11 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
-        for batch in batches:
-            lists = batch.column("piece_ids")
+        for chunk in bounded_chunks(batches, "piece_ids", 1 << 20):
+            lists = chunk.column("piece_ids").combine_chunks()
             lengths = np.asarray(pc.fill_null(pc.list_value_length(lists), 0), dtype=np.int64)
             texts = model.decode(np.asarray(lists.flatten()), lengths)
-            yield batch.append_column("decoded", texts.cast(pa.string()))
+            yield from chunk.append_column("decoded", texts.cast(pa.string())).to_batches()
 
     schema = encoded.limit(0).withColumn("decoded", F.lit("")).schema
     return encoded.mapInArrow(decode, schema)
