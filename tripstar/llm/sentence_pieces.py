@@ -63,7 +63,7 @@ class PieceModel:
         self.sizes = np.array([len(s) for s in surfaces], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.surface = np.frombuffer(b"".join(surfaces), np.uint8)
-        self.memo = PieceMemo(self.encode_words)
+        self.memo = PieceMemo(self.encode_words, limit=400_000)
 
     def merge(self, text: str) -> list[str]:
         """Plain byte-pair merging: the best-scored pair first, leftmost of equals."""
@@ -80,7 +80,7 @@ class PieceModel:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether ``right`` stays a piece of its own after ``left``; remembered."""
-        if len(self.follows) > 2_000_000:
+        if len(self.follows) > 400_000:
             self.follows.clear()
         fits = self.merge(left + right) == ([left, right] if left else [right])
         self.follows[left, right] = fits
@@ -181,13 +181,15 @@ def load_model(path: str) -> PieceModel:
     return _MODELS[path]
 
 
-def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """Add ``piece_ids`` and ``n_pieces`` to every document.
+def encode_documents(docs: DataFrame, model_file: str, text: str = "text",
+                     decode: bool = False) -> DataFrame:
+    """Add ``piece_ids`` and ``n_pieces`` to every document, and with ``decode``
+    also ``decoded``, the text that the ids give back.
 
     Columns of these names are replaced.  A null or empty text has no pieces.
     Special strings inside a text are ordinary text.
     """
-    kept = [c for c in docs.columns if c not in ("piece_ids", "n_pieces")]
+    kept = [c for c in docs.columns if c not in ("piece_ids", "n_pieces", "decoded")]
     docs = docs.select(*(F.col(f"`{c}`") for c in kept))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,12 +198,16 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
             ids, lengths = model.encode(text_array(chunk, text))
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
-            yield from (chunk.append_column("piece_ids", lists)
-                        .append_column("n_pieces", pa.array(lengths)).to_batches())
+            chunk = chunk.append_column("piece_ids", lists).append_column(
+                "n_pieces", pa.array(lengths))
+            if decode:
+                chunk = chunk.append_column("decoded", model.decode(ids, lengths).cast(pa.string()))
+            yield from chunk.to_batches()
 
-    schema = docs.limit(0).withColumns({"piece_ids": F.lit(None).cast("array<int>"),
-                                        "n_pieces": F.lit(None).cast("long")}).schema
-    return docs.mapInArrow(encode, schema)
+    more = {"piece_ids": F.lit(None).cast("array<int>"), "n_pieces": F.lit(None).cast("long")}
+    if decode:
+        more["decoded"] = F.lit(None).cast("string")
+    return docs.mapInArrow(encode, docs.limit(0).withColumns(more).schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -225,5 +231,4 @@ def encoded_documents(spark: SparkSession, source_dir: str,
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model_file = os.path.join(folder, "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_documents(docs, model_file).drop("text")
-    return decode_documents(encoded, model_file)
+    return encode_documents(docs, model_file, decode=True).drop("text")
