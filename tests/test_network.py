@@ -84,3 +84,15 @@ def test_pagerank_matches_linear_solve(spark, edges):
     relative = [abs(r - exact[index[a]]) / exact[index[a]]
                 for a, r in zip(got.airport_id, got["rank"])]
     assert max(relative) < 1e-4
+
+
+def test_unfinished_iterations_raise_and_empty_graphs_give_no_rows(spark):
+    from tripstar.operators import graph
+    path = spark.createDataFrame([(i, i + 1, 1.0) for i in range(6)], "src long, dst long, weight double")
+    nodes = spark.range(7).withColumnRenamed("id", "node")
+    for unfinished in (lambda: graph.shortest_hops(path, 0, max_rounds=2),
+                       lambda: graph.pagerank(path, max_rounds=1),
+                       lambda: graph.connected_components(nodes, path, max_rounds=2)):
+        with pytest.raises(RuntimeError):
+            unfinished()
+    assert graph.pagerank(path.limit(0)).count() == 0

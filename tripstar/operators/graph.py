@@ -43,6 +43,8 @@ def shortest_hops(edges: DataFrame, origin, max_rounds: int = 10_000,
         if depth % checkpoint_every == 0:
             reached = _cut(reached)
         frontier = step
+    else:
+        raise RuntimeError(f"nodes were still being reached after {max_rounds} rounds")
     return reached
 
 
@@ -71,6 +73,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
                        "node", "left")
                  .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     for round_ in range(1, max_rounds + 1):
@@ -92,6 +96,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         ranks = updated.select("node", "has_out", "rank")
         if moved is None or moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still moved after {max_rounds} rounds")
     return ranks.select("node", "rank")
 
 
@@ -120,4 +126,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated.select("node", "label")
         if settled:
             break
+    else:
+        raise RuntimeError(f"labels still changed after {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
