@@ -73,3 +73,9 @@ def test_segments_recover_planted_groups(spark):
     got["group"] = got["customer_id"] % 3
     assert (got.groupby("group")["segment"].nunique() == 1).all()
     assert got.groupby("group")["segment"].first().nunique() == 3
+
+
+def test_null_profile_of_an_empty_table_has_no_share(spark):
+    from tripstar.plans.profiling import raw_null_profile
+    rows = raw_null_profile({"empty": spark.createDataFrame([], "a long, b string")}).collect()
+    assert [(r["row_count"], r["null_count"], r["null_share"]) for r in rows] == [(0, 0, None)] * 2

@@ -31,7 +31,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     long = counts.selectExpr("__rows", f"stack({len(columns)}, {pairs}) as (column_name, null_count)")
     return long.select(F.lit(table_name).alias("table_name"), "column_name",
                        F.col("__rows").alias("row_count"), "null_count",
-                       (F.col("null_count") / F.col("__rows")).alias("null_share"))
+                       F.try_divide("null_count", "__rows").alias("null_share"))
 
 
 def raw_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
