@@ -24,12 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrow_text import PieceMemo, bounded_chunks, gather_ragged, ragged, text_array
+from tripstar.llm.arrow_text import PieceMemo, bounded_chunks, ragged, text_array
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)    # kinds of pieces in a model file
 UNIGRAM, BPE = 1, 2
 UNKNOWN_PENALTY = 10.0
+CHUNK_BYTES = 1 << 20    # text held at once by a task, unless one text is longer
 
 
 class PieceModel:
@@ -51,6 +52,7 @@ class PieceModel:
             raise ValueError(f"{path}: pieces that cross words")
         self.score = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
         self.longest = max(map(len, self.ids))
+        self.lines_part = not any("\n" in piece for piece in self.ids)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces)
                       if p.type == BYTE}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == UNKNOWN)
@@ -60,10 +62,8 @@ class PieceModel:
                    BYTE: lambda p: bytes([int(p[3:5], 16)]),
                    UNKNOWN: lambda p: model.trainer_spec.unk_surface.encode()}
         surfaces = [surface.get(p.type, surface[NORMAL])(p.piece) for p in model.pieces]
-        self.sizes = np.array([len(s) for s in surfaces], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.surface = np.frombuffer(b"".join(surfaces), np.uint8)
-        self.memo = PieceMemo(self.encode_words, limit=400_000)
+        self.surfaces = pa.array(surfaces, pa.large_binary())
+        self.memo = PieceMemo(self.encode_words, limit=150_000)
 
     def merge(self, text: str) -> list[str]:
         """Plain byte-pair merging: the best-scored pair first, leftmost of equals."""
@@ -91,9 +91,10 @@ class PieceModel:
         piece fits, so the search may begin with the short ones."""
         ids, known, longest = self.ids, self.follows, self.longest
         for end in range(shared + 1, len(word) + 1):
-            for start in range(end - 1, max(0, end - longest) - 1, -1):
+            alone = end - 1
+            for start in range(alone, max(0, end - longest) - 1, -1):
                 piece = word[start:end]
-                if piece in ids or start == end - 1:
+                if piece in ids or start == alone:
                     fits = known.get((path[start], piece))
                     if fits is None:
                         fits = self.may_follow(path[start], piece)
@@ -120,7 +121,11 @@ class PieceModel:
         before = ""
         for k in sorted(range(len(texts)), key=texts.__getitem__):
             word = texts[k]
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del path[shared + 1:]
             if self.kind == BPE:
                 self._extend_merged(word, shared, path)
@@ -149,6 +154,8 @@ class PieceModel:
             pa.scalar(self.prefix, marked.type), marked, pa.scalar("", marked.type)), marked)
         # No space is left in the texts, so spaces can part the words.
         parted = pc.replace_substring_regex(marked, f"([^{MARK}]){MARK}", rf"\1 {MARK}")
+        if self.lines_part:
+            parted = pc.replace_substring(parted, "\n", " \n")
         words, counts = ragged(pc.split_pattern(parted, " "))
         ids, lengths = self.memo.tokens(words)
         ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -157,12 +164,10 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The texts of lists of ids; bytes that are no UTF-8 become U+FFFD."""
-        sizes = self.sizes[ids]
-        data = gather_ragged(self.surface, self.starts[ids], sizes)
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(lengths)]
+        parts = self.surfaces.take(pa.array(ids))
+        ends = np.frombuffer(parts.buffers()[1], np.int64)[np.cumsum(lengths)]
         texts = pa.Array.from_buffers(pa.large_binary(), len(lengths), [
-            None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64).tobytes()),
-            pa.py_buffer(data.tobytes())])
+            None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), parts.buffers()[2]])
         try:
             texts = texts.cast(pa.large_string())
         except pa.ArrowInvalid:
@@ -183,8 +188,8 @@ def load_model(path: str) -> PieceModel:
 
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text",
                      decode: bool = False) -> DataFrame:
-    """Add ``piece_ids`` and ``n_pieces`` to every document, and with ``decode``
-    also ``decoded``, the text that the ids give back.
+    """Add ``piece_ids`` and ``n_pieces`` to every document.  With ``decode``,
+    ``decoded`` takes the place of the text column: the text that the ids give back.
 
     Columns of these names are replaced.  A null or empty text has no pieces.
     Special strings inside a text are ordinary text.
@@ -194,20 +199,22 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
-        for chunk in bounded_chunks(batches, text, 6 << 20):
+        for chunk in bounded_chunks(batches, text, CHUNK_BYTES):
             ids, lengths = model.encode(text_array(chunk, text))
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
             chunk = chunk.append_column("piece_ids", lists).append_column(
                 "n_pieces", pa.array(lengths))
             if decode:
-                chunk = chunk.append_column("decoded", model.decode(ids, lengths).cast(pa.string()))
+                decoded = model.decode(ids, lengths).cast(pa.string())
+                chunk = chunk.drop_columns([text]).append_column("decoded", decoded)
             yield from chunk.to_batches()
 
     more = {"piece_ids": F.lit(None).cast("array<int>"), "n_pieces": F.lit(None).cast("long")}
+    result = docs.limit(0).withColumns(more)
     if decode:
-        more["decoded"] = F.lit(None).cast("string")
-    return docs.mapInArrow(encode, docs.limit(0).withColumns(more).schema)
+        result = result.drop(text).withColumn("decoded", F.lit(None).cast("string"))
+    return docs.mapInArrow(encode, result.schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -215,7 +222,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
-        for chunk in bounded_chunks(batches, "piece_ids", 1 << 20):
+        for chunk in bounded_chunks(batches, "piece_ids", CHUNK_BYTES):
             lists = chunk.column("piece_ids").combine_chunks()
             lengths = np.asarray(pc.fill_null(pc.list_value_length(lists), 0), dtype=np.int64)
             texts = model.decode(np.asarray(lists.flatten()), lengths)
@@ -231,4 +238,4 @@ def encoded_documents(spark: SparkSession, source_dir: str,
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model_file = os.path.join(folder, "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    return encode_documents(docs, model_file, decode=True).drop("text")
+    return encode_documents(docs, model_file, decode=True)
