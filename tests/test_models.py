@@ -8,19 +8,19 @@ import os
 from pyspark.sql import functions as F
 
 from tripstar import jobs
-from tripstar.plans import forecast, reports
+from tripstar.plans import forecast
 from tripstar.plans.segments import customer_segments
-from tripstar.plans.warehouse import StarSchema
 from tripstar.schemas import SCHEMAS
+from tripstar.sources.tables import read_table
 
 D = dt.date
 
 
 def test_forecast_beats_the_history_mean_on_held_out_weeks(spark, data_root):
-    star = StarSchema.from_folder(spark, os.path.join(data_root, "sf0.1"))
-    volume = reports.daily_booking_volume(star.fact_daily_flight_bookings,
-                                          star.fact_daily_hotel_bookings)
-    series = forecast.daily_series(volume, star.dim_date).where("kind = 'flight'").cache()
+    folder = os.path.join(data_root, "sf0.1")
+    volume = forecast.bookings_by_date(read_table(spark, folder, "flight_bookings"),
+                                       read_table(spark, folder, "hotel_bookings"))
+    series = forecast.daily_series(volume).where("kind = 'flight'").cache()
     last = series.agg(F.max("day")).first()[0]
     cutoff = last - dt.timedelta(days=56)
     train = series.where(F.col("day") <= F.lit(cutoff))
@@ -35,6 +35,20 @@ def test_forecast_beats_the_history_mean_on_held_out_weeks(spark, data_root):
     assert model_error < naive_error
 
 
+def test_history_ends_before_thin_months_and_mistyped_years(spark):
+    days = [(D(2025, m, d), 10) for m in (11, 12) for d in range(1, 31) if d != 15]
+    days += [(D(2026, 1, 1), 9), (D(2199, 5, 1), 1), (D(2205, 5, 1), 1)]
+    volume = spark.createDataFrame([("flight", *d) for d in days],
+                                   "kind string, day date, bookings long")
+    series = {r["day"]: r["bookings"] for r in forecast.daily_series(volume).collect()}
+    assert (min(series), max(series), len(series)) == (D(2025, 11, 1), D(2025, 12, 30), 60)
+    assert series[D(2025, 12, 15)] == 0 and sum(series.values()) == 580
+    first = forecast.fit_and_forecast(forecast.daily_series(volume), 3).agg(F.min("day")).first()[0]
+    assert first == D(2025, 12, 31)
+    early = forecast.daily_series(volume, history_end=D(2025, 12, 10))
+    assert early.agg(F.max("day")).first()[0] == D(2025, 12, 10)
+
+
 def test_forecast_covers_both_kinds_after_the_history(spark, small_dir):
     got = jobs.daily_bookings_forecast(spark, small_dir, horizon_days=7).toPandas()
     assert sorted(got["kind"].unique()) == ["flight", "hotel"]

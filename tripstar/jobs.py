@@ -29,7 +29,7 @@ from tripstar.sources import jdbc
 from tripstar.sources.audit import RunAudit
 from tripstar.sources.landing import extract_tables
 from tripstar.sources.staging import load_staging
-from tripstar.sources.store import TableStore, new_version
+from tripstar.sources.store import TableStore, materialize, new_version
 from tripstar.sources.tables import Sources, read_table, table_path
 from tripstar.streaming import daily_facts
 from tripstar.streaming.ingest import (
@@ -597,11 +597,14 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 5, seed: in
                                       k, seed)
 
 
-def daily_bookings_forecast(spark: SparkSession, source_dir: str,
-                            horizon_days: int = 28) -> DataFrame:
-    """Daily flight and hotel bookings forecast for the days after the history."""
-    star = StarSchema.from_folder(spark, source_dir)
-    volume = reports.daily_booking_volume(star.fact_daily_flight_bookings,
-                                          star.fact_daily_hotel_bookings)
-    series = forecast.daily_series(volume, star.dim_date)
+def daily_bookings_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 28,
+                            history_end: dt.date | None = None) -> DataFrame:
+    """Daily flight and hotel bookings forecast for the days after the history.
+
+    ``history_end`` leaves out later bookings; by default the history ends with
+    the last month that is not thin (see ``forecast.daily_series``).
+    """
+    volume = forecast.bookings_by_date(read_table(spark, source_dir, "flight_bookings"),
+                                       read_table(spark, source_dir, "hotel_bookings"))
+    series = materialize(forecast.daily_series(volume, history_end), "booking-series")
     return forecast.fit_and_forecast(series, horizon_days)

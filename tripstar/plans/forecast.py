@@ -1,34 +1,60 @@
 """Forecast of daily flight and hotel booking volume.
 
-The series are the daily facts' booking counts per calendar day (the
-project's tracking goal).  One regression per kind learns a linear trend,
-day-of-week and month-of-year effects from the history (MLlib linear
-regression, fitted distributedly), and predicts the days after the last
-observed day.  Days inside the history without bookings count as zero.
+The series count distinct bookings per departure or check-in day, whether or
+not the calendar dimension reaches that far.  One regression per kind learns a
+linear trend, day-of-week and month-of-year effects from the history (MLlib
+linear regression, fitted distributedly), and predicts the days after its
+last day.  Days inside the history without bookings count as zero.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.functions.dates import month_start
+from tripstar.operators.dedup import distinct_flights, distinct_stays
+
 KINDS = ("flight", "hotel")
 
 
-def daily_series(volume: DataFrame, calendar: DataFrame) -> DataFrame:
-    """``kind, day, bookings`` for every calendar day from the first to the
-    last day with bookings of that kind (missing days are 0)."""
-    dated = volume.where(F.col("booking_date").isNotNull())
-    spans = dated.groupBy("kind").agg(F.min("booking_date").alias("first"),
-                                      F.max("booking_date").alias("last"))
-    days = calendar.select(F.col("date_actual").alias("day"))
-    grid = spans.join(F.broadcast(days), (F.col("day") >= F.col("first"))
-                      & (F.col("day") <= F.col("last"))).select("kind", "day")
-    return (grid.join(dated.select("kind", F.col("booking_date").alias("day"), "bookings"),
-                      ["kind", "day"], "left")
+def bookings_by_date(flights: DataFrame, stays: DataFrame) -> DataFrame:
+    """``kind, day, bookings``: distinct bookings per date, undated ones left out."""
+    dated = (distinct_flights(flights, ["departure_date"])
+             .select(F.lit("flight").alias("kind"), F.col("departure_date").alias("day"))
+             .unionByName(distinct_stays(stays, ["check_in_date"])
+                          .select(F.lit("hotel").alias("kind"), F.col("check_in_date").alias("day"))))
+    return (dated.where(F.col("day").isNotNull())
+            .groupBy("kind", "day").agg(F.count(F.lit(1)).alias("bookings")))
+
+
+def daily_series(volume: DataFrame, history_end: dt.date | None = None,
+                 min_share: float = 0.2) -> DataFrame:
+    """``kind, day, bookings`` for every day of each kind's history (missing days are 0).
+
+    The history runs from the first to the last month that is not thin: one
+    with at least ``min_share`` of a typical month's bookings.  A month that
+    has only begun to fill and mistyped years far off are thin, so they do not
+    stretch it.  What is typical is the mean, over all bookings, of the count
+    of their own month, which many thin months hardly move.  Bookings after
+    ``history_end``, if given, are left out.
+    """
+    if history_end is not None:
+        volume = volume.where(F.col("day") <= F.lit(history_end))
+    months = volume.groupBy("kind", month_start("day").alias("month")).agg(
+        F.sum("bookings").cast("double").alias("n"), F.min("day").alias("first"),
+        F.max("day").alias("last"))
+    typical = months.groupBy("kind").agg(
+        (F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("typical"))
+    spans = (months.join(typical, "kind").where(F.col("n") >= min_share * F.col("typical"))
+             .groupBy("kind").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    grid = spans.select("kind", F.explode(F.sequence("first", "last")).alias("day"))
+    return (grid.join(volume, ["kind", "day"], "left")
             .select("kind", "day", F.coalesce("bookings", F.lit(0)).cast("double")
                     .alias("bookings")))
 
