@@ -150,3 +150,27 @@ def test_state_as_of_any_instant_matches_brute_force(spark, data_root):
         SELECT c.*, NULL FROM customers c
         WHERE c.customer_id NOT IN (SELECT customer_id FROM feed)""").to_arrow_table().to_pandas()
     assert_same_rows(got, expected)
+
+
+def test_delays_and_version_ids_ignore_the_session_time_zone(spark):
+    # Made-up changes around the hour that New York skips on 2024-03-10.
+    feed = spark.sql("""SELECT id, changed_at, loaded_at FROM VALUES
+        (1, timestamp_ntz'2024-03-09 12:00:00', timestamp_ntz'2024-03-10 12:30:00.25'),
+        (2, timestamp_ntz'2024-03-09 12:00:00', timestamp_ntz'2024-03-10 11:30:00')
+        AS t(id, changed_at, loaded_at)""")
+    states = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' run_at, 'k' sk, 1 nk, 'a' name")
+
+    def results():
+        late = hist.late_rows(feed, "feed", "id").select("entity_id", "delay_hours").collect()
+        versions = h.snapshot_runs(None, states, "nk", "sk", ("name",), ("sk", "nk", "name"))
+        return late, versions.select("scd_id").collect()
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    expected = results()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert results() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r["entity_id"] for r in expected[0]] == [1]
+    assert abs(expected[0][0]["delay_hours"] - 24.5 - 0.25 / 3600) < 1e-9
