@@ -25,6 +25,7 @@ AWKWARD_CUSTOMERS = [
     (2, None, 'say "hi", ok', "F", None, "line\nbreak", None),
     (3, "Ĉarlo", "東京", "\\", D(1900, 1, 1), "Côte d'Ivoire", 0),
     (4, " ", "a,b", "NULL", D(2999, 12, 31), None, -1),
+    (5, "\\N", "\\\\N", None, None, "\\N\n", 5),
 ]
 
 
@@ -42,7 +43,7 @@ def test_csv_landing_round_trip_is_lossless(spark, scratch_dir):
     customers = spark.createDataFrame(AWKWARD_CUSTOMERS, SCHEMAS["customers"])
     counts = extract_tables(spark, lambda name: customers, f"{scratch_dir}/landing",
                             tables=["customers"])
-    assert counts == {"customers": 4}
+    assert counts == {"customers": len(AWKWARD_CUSTOMERS)}
     _same(read_landed(spark, f"{scratch_dir}/landing", "customers"), customers)
 
 
