@@ -68,6 +68,20 @@ def test_near_copies_share_a_class(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
 
 
+def test_separately_edited_copies_join_their_original(spark):
+    rng = np.random.default_rng(3)
+    original = [f"w{x}" for x in rng.integers(0, 9999, 200)]
+    texts = [" ".join(original)]
+    for copy in range(100):
+        words = list(original)
+        for place in rng.choice(200, 3, replace=False):
+            words[place] = f"edit{copy}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert len(found) == 101 and {r["class_id"] for r in found} == {0}
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(3, "u", "same"), (1, None, "same"), (2, "a b", None)],
                                   "page_id long, url string, html string")

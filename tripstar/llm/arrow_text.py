@@ -41,6 +41,16 @@ def bounded_chunks(batches: Iterable[pa.RecordBatch], column: str,
         yield pa.Table.from_batches(held)
 
 
+def with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches and, if there were any, None after the last."""
+    seen = False
+    for batch in batches:
+        seen = True
+        yield batch
+    if seen:
+        yield None
+
+
 def text_array(table: pa.Table, column: str) -> pa.Array:
     """A column as one string array; null becomes the empty text."""
     values = table.column(column).combine_chunks()

@@ -7,9 +7,11 @@ Two documents agree in a register with the probability of their (weighted)
 Jaccard similarity.  Documents that agree in all registers of a band become
 candidates, and the similarity of their shingle sets decides.
 
-Equal texts are one node of the graph, and in each band bucket the others are
-compared with the bucket's first node, so large groups of copies never become
-pairs of all with all.
+Equal texts are one node of the graph.  In each band bucket the others are first
+compared with the bucket's first node, which joins most copies at little cost.
+Then all members of a bucket that are still in different classes are compared by
+their sketches, in blocks inside tasks, and the likeliest pairs are verified;
+this repeats until no likely pair between two classes is left untested.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrow_text import bounded_chunks, hash_words, mix64, split_words, text_array
+from tripstar.llm.arrow_text import (
+    bounded_chunks, hash_words, mix64, split_words, text_array, with_end,
+)
 from tripstar.operators.graph import connected_components
 from tripstar.sources.store import materialize
 
@@ -30,6 +34,8 @@ SHINGLE = 5          # words
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 4  # at a similarity of 0.8 all bands miss with probability 5e-8
 MARGIN = 0.15        # more than four standard deviations of the registers' estimate
+BLOCK = 2048         # texts of a bucket that are compared at once
+PARTNERS = 4         # new partners of a text in the first round; later rounds take more
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +100,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "key": chunk.column("key").combine_chunks(),
             "bands": pa.ListArray.from_arrays(offsets, pa.array(
                 keys[filled > 0].reshape(-1).view(np.int64))),
-            "sketch": pa.array([row.tobytes() for row in found.astype(np.uint32)], pa.binary())})
+            "sketch": pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary())})
 
 
 def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -113,20 +119,20 @@ def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in bounded_chunks(batches, "left_text", 4 << 20):
         same = jaccard(text_array(chunk, "left_text"), text_array(chunk, "right_text"))
-        table = chunk.select(["src", "dst"]).filter(pa.array(same >= SIMILARITY))
-        yield from table.to_batches()
+        yield from chunk.select(["src", "dst"]).append_column(
+            "similar", pa.array(same >= SIMILARITY)).to_batches()
 
 
 def _agreement(left: str, right: str) -> Column:
-    """Share of equal registers of two sketches (four bytes each)."""
+    """Share of equal registers of two sketches (one byte each)."""
     size = BANDS * ROWS
     return F.aggregate(F.sequence(F.lit(0), F.lit(size - 1)), F.lit(0), lambda n, i: n + F.when(
-        F.substring(left, i * 4 + 1, F.lit(4)) == F.substring(right, i * 4 + 1, F.lit(4)),
+        F.substring(left, i + 1, F.lit(1)) == F.substring(right, i + 1, F.lit(1)),
         1).otherwise(0)) / size
 
 
 def _verify(edges: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Edges whose texts are similar enough."""
+    """Edges with whether their texts are similar enough."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     wanted = ends.join(nodes.select("node", "key"), "node")
     texts = materialize(
@@ -136,7 +142,115 @@ def _verify(edges: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     left = texts.select(F.col("node").alias("src"), F.col("text").alias("left_text"))
     right = texts.select(F.col("node").alias("dst"), F.col("text").alias("right_text"))
     return materialize(edges.select("src", "dst").join(left, "src").join(right, "dst")
-                       .mapInArrow(_compare, "src binary, dst binary"), "similar-texts")
+                       .mapInArrow(_compare, "src binary, dst binary, similar boolean"), "compared-texts")
+
+
+def equal_registers(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of equal registers of each sketch on the left with each on the right."""
+    if len(left) * len(right) <= 1024:
+        return (left[:, None] == right[None]).sum(axis=2)
+    equal = np.zeros((len(left), len(right)), np.uint8)
+    for a, b in zip(left.T.copy(), right.T.copy()):
+        equal += a[:, None] == b[None]
+    return equal
+
+
+def likely_partners(sketches: np.ndarray, classes: np.ndarray,
+                    most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Likely pairs of texts of different classes: for each text outside the
+    commonest class its likeliest partners, as many as ``most`` says."""
+    outside = np.flatnonzero(classes != np.bincount(classes).argmax())
+    equal = equal_registers(sketches[outside], sketches)
+    likely = (equal >= (SIMILARITY - MARGIN) * BANDS * ROWS) & (
+        classes[outside, None] != classes[None])
+    src, dst = [outside[:0]], [outside[:0]]
+    for i in np.flatnonzero(likely.any(axis=1)):
+        partners = np.flatnonzero(likely[i])
+        if len(partners) > most[outside[i]]:
+            order = np.argsort(-equal[i, partners].astype(np.int64), kind="stable")
+            partners = partners[order[:most[outside[i]]]]
+        src.append(np.full(len(partners), outside[i]))
+        dst.append(partners)
+    return np.concatenate(src), np.concatenate(dst)
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs of every group (band and two blocks) of a sorted partition."""
+    rest = None
+    for batch in with_end(batches):
+        table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks()
+        if not table.num_rows:
+            continue
+        places = np.stack([np.asarray(table.column(c)) for c in ("band", "low", "high")])
+        cuts = np.flatnonzero((np.diff(places) != 0).any(axis=0)) + 1
+        cuts = [0, *cuts, *([table.num_rows] if batch is None else [])]
+        rest = table.slice(cuts[-1]).combine_chunks().to_batches()[0] if batch is not None else None
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(
+            -1, BANDS * ROWS)
+        classes = np.asarray(table.column("component").combine_chunks().dictionary_encode().indices)
+        most = np.asarray(table.column("most"))
+        src, dst = [], []
+        for begin, end in zip(cuts, cuts[1:]):
+            at = slice(begin, end)
+            local = np.unique(classes[at], return_inverse=True)[1]
+            if local.any():
+                left, right = likely_partners(sketches[at], local, most[at])
+                src.append(left + begin)
+                dst.append(right + begin)
+        if src:
+            src, dst = np.concatenate(src), np.concatenate(dst)
+            node = table.column("node").combine_chunks()
+            yield pa.RecordBatch.from_pydict({
+                "band": pa.array(places[0, src]), "src": node.take(pa.array(src)),
+                "dst": node.take(pa.array(dst))})
+
+
+def _untested(members: DataFrame, nodes: DataFrame, classes: DataFrame, tests: DataFrame,
+              partners: int) -> DataFrame:
+    """Likely pairs (``band, src, dst``) that would join different classes.
+
+    A text names ``partners`` more than it was already found unlike, so it has
+    a new one as long as any is left.
+    """
+    placed = members.join(classes, "node")
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n")) \
+        .where("a != b").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    unlike = tests.where("not similar").select(F.explode(F.array("src", "dst")).alias("node")) \
+        .groupBy("node").agg(F.count("*").alias("unlike"))
+    # A large bucket is cut into blocks, and each two of them meet in a group of their own.
+    groups = placed.join(mixed, "band").join(nodes.select("node", "sketch"), "node") \
+        .join(unlike, "node", "left") \
+        .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                "node", "component", "sketch",
+                (F.coalesce("unlike", F.lit(0)) + partners).cast("long").alias("most"))
+    place = ["band", "low", "high"]
+    pairs = groups.repartition(*place).sortWithinPartitions(*place).mapInArrow(
+        _meet, "band long, src binary, dst binary")
+    return materialize(pairs.select("band", *_ordered()).distinct().join(
+        tests, ["src", "dst"], "left_anti"), "untested-pairs")
+
+
+def _ordered() -> list[Column]:
+    """Both ends of an edge, the smaller first."""
+    return [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+
+
+def _join_classes(classes: DataFrame, tests: DataFrame) -> DataFrame:
+    """The classes after those that similar texts link have become one."""
+    of = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class"))
+    links = materialize(
+        tests.where("similar").join(of("src"), "src").join(of("dst"), "dst")
+        .select(F.col("src_class").alias("src"), F.col("dst_class").alias("dst"))
+        .where("src != dst").distinct(), "class-links")
+    joined = connected_components(
+        links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
+    return materialize(classes.join(joined.select(F.col("node").alias("component"),
+                                                  F.col("component").alias("joined")),
+                                    "component", "left")
+                       .select("node", F.coalesce("joined", "component").alias("component")), "classes")
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,33 +273,30 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     members = nodes.select("node", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("node").alias("leader"),
                                           F.count("*").alias("n")).where("n > 1")
-    pairs = (members.join(leaders, "band").where(F.col("node") != F.col("leader"))
+    members = materialize(members.join(leaders, "band").select("band", "node", "leader"),
+                          "shared-bands")
+    pairs = (members.where(F.col("node") != F.col("leader"))
              .select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct())
     sketch = lambda side, name: nodes.select(F.col("node").alias(side), F.col("sketch").alias(name))
-    likely = materialize(
-        pairs.join(sketch("src", "a"), "src").join(sketch("dst", "b"), "dst")
-        .withColumn("agreement", _agreement("a", "b")).where(F.col("agreement") >= SIMILARITY - MARGIN)
-        .select("src", "dst", "agreement"), "candidates")
-    # First each text is compared with its likeliest partner only.  Other
-    # candidates matter where they would still join different classes.
-    best = likely.groupBy("src").agg(F.max_by("dst", "agreement").alias("dst"))
-    links = _verify(best, nodes, docs)
-    ids = nodes.select("node")
-    classes = materialize(connected_components(
-        links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links), "classes")
-    of = lambda side, name: classes.select(F.col("node").alias(side), F.col("component").alias(name))
-    apart = materialize(likely.join(best.withColumnRenamed("dst", "tried"), "src")
-                        .where(F.col("dst") != F.col("tried"))
-                        .join(of("src", "a"), "src", "left").join(of("dst", "b"), "dst", "left")
-                        .where(F.coalesce("a", "src") != F.coalesce("b", "dst"))
-                        .select("src", "dst"), "other-candidates")
-    if not apart.isEmpty():
-        links = links.union(_verify(apart, nodes, docs))
-        classes = connected_components(
-            links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
-    rated = ids.join(classes, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
-    rated = rated.join(nodes.select("node", "key"), "node")
+    likely = (pairs.join(sketch("src", "a"), "src").join(sketch("dst", "b"), "dst")
+              .withColumn("agreement", _agreement("a", "b"))
+              .where(F.col("agreement") >= SIMILARITY - MARGIN))
+    # First each text is compared with its likeliest leader only.
+    best = materialize(likely.groupBy("src").agg(F.max_by("dst", "agreement").alias("dst"))
+                       .select(*_ordered()), "candidates")
+    tests = _verify(best, nodes, docs)
+    members = members.select("band", "node")
+    classes = _join_classes(members.select("node", F.col("node").alias("component")).distinct(), tests)
+    partners = PARTNERS
+    while not (apart := _untested(members, nodes, classes, tests, partners)).isEmpty():
+        found = _verify(apart.select("src", "dst").distinct(), nodes, docs)
+        classes = _join_classes(classes, found)
+        tests = tests.union(found)
+        # Where no pair was left, later rounds find none either.
+        members = members.join(apart.select("band").distinct(), "band", "left_semi")
+        partners *= 4
+    rated = nodes.select("node", "key").join(classes, "node", "left").select(
+        "node", "key", F.coalesce("component", "node").alias("component"))
     # The class takes the id and text of its first document.
     first = rated.groupBy("component").agg(F.min(F.struct(F.col("key").isNull(), "key", "node"))
                                            .alias("first"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.llm.arrow_text import with_end
 from tripstar.operators.graph import connected_components
 from tripstar.sources.store import materialize
 
@@ -133,7 +134,7 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, key: str = "vec_id
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in _with_end(batches):
+        for batch in with_end(batches):
             table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) \
                 .combine_chunks()
             if not table.num_rows:
@@ -187,16 +188,6 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, key: str = "vec_id
         F.coalesce(F.col("least") == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    """The batches and, if there were any, None after the last."""
-    seen = False
-    for batch in batches:
-        seen = True
-        yield batch
-    if seen:
-        yield None
-
-
 def linked_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.9 or more."""
     return link_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
