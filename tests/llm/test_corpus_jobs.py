@@ -82,6 +82,14 @@ def test_separately_edited_copies_join_their_original(spark):
     assert len(found) == 101 and {r["class_id"] for r in found} == {0}
 
 
+def test_repetition_does_not_hide_a_near_copy(spark):
+    rng = np.random.default_rng(4)
+    words = [f"w{x}" for x in rng.integers(0, 9999, 200)]
+    texts = [" ".join(words), " ".join(words[:180] + ["new"] * 5 + words[:100] * 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(3, "u", "same"), (1, None, "same"), (2, "a b", None)],
                                   "page_id long, url string, html string")

@@ -1,11 +1,11 @@
 """Near-duplicate documents by probability MinHash.
 
-A document is its set of shingles (five words each), weighted by how often they
-occur.  Each shingle sends points of a Poisson process, at the rate of its
-weight, to random registers; a register keeps the shingle that arrived first.
-Two documents agree in a register with the probability of their (weighted)
-Jaccard similarity.  Documents that agree in all registers of a band become
-candidates, and the similarity of their shingle sets decides.
+A document is its set of shingles (five words each); how often one occurs does
+not count.  Each shingle sends points of a Poisson process to random registers;
+a register keeps the shingle that arrived first.  Two documents agree in a
+register with the probability of their Jaccard similarity.  Documents that agree
+in all registers of a band become candidates, and that same similarity, computed
+from their shingle sets, decides.
 
 Equal texts are one node of the graph.  In each band bucket the others are first
 compared with the bucket's first node, which joins most copies at little cost.
@@ -64,15 +64,14 @@ def signatures(texts: pa.Array, registers: int = BANDS * ROWS) -> np.ndarray:
     """
     hashed, owner = shingles(texts)
     with np.errstate(over="ignore"):
-        _, first, times = np.unique(hashed ^ mix64(owner), return_index=True, return_counts=True)
+        _, first = np.unique(hashed ^ mix64(owner), return_index=True)
     element, owner = hashed[first], owner[first]
-    weight = 1 + np.log(times)
     best = np.full(len(texts) * registers, np.inf)
     chosen = np.zeros(len(texts) * registers, np.uint64)
     clock, state = np.zeros(len(element)), element.copy()
     while len(element):
         state = mix64(state)
-        clock = clock - np.log(((state >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weight
+        clock = clock - np.log(((state >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53)
         slot = owner * registers + (mix64(~state) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(best, slot, clock)
         won = best[slot] == clock
@@ -80,8 +79,7 @@ def signatures(texts: pa.Array, registers: int = BANDS * ROWS) -> np.ndarray:
         live, place = np.unique(owner, return_inverse=True)
         last = best.reshape(-1, registers)[live].max(axis=1)
         stay = clock < last[place]
-        element, owner, weight, clock, state = (
-            x[stay] for x in (element, owner, weight, clock, state))
+        element, owner, clock, state = (x[stay] for x in (element, owner, clock, state))
     return chosen.reshape(-1, registers)
 
 
