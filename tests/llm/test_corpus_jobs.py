@@ -131,3 +131,30 @@ def test_licence_rules_prefer_the_longer_run():
             "version. Then prose.\nReleased under the MIT License.\n")
     assert [x["license"] for x in licenses.find_licenses(text)] == ["GPL-2-or-later", "MIT"]
     assert licenses.find_licenses("") == []
+
+
+def test_usual_file_headers_name_their_licences():
+    gnu = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of "
+           "the GNU {}General Public License as published by\nthe Free Software Foundation{} either "
+           "version {} of the License, or\n(at your option) any later version.\n\nSee the\n"
+           "GNU {}General Public License for more details.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+           "provided that the following conditions are met:\n\n1. Redistributions of source code must "
+           "retain the above copyright\n   notice, this list of conditions.\n2. Redistributions in binary "
+           "form must reproduce the above\n   copyright notice.\n")
+    endorse = "3. Neither the name of the holder nor the names of its\n   contributors may be used to endorse."
+    cases = {
+        gnu.format(":", "", ",", "3", ""): ["GPL-3-or-later"],
+        gnu.format(";", "", ";", "2", ""): ["GPL-2-or-later"],
+        gnu.format(";", "Lesser ", ";", "2.1", "Lesser "): ["LGPL-2.1-or-later"],
+        bsd: ["BSD-2-Clause"], bsd + endorse: ["BSD-3-Clause"],
+        'Licensed under the Apache License,\nVersion 2.0 (the "License");\nyou may not': ["Apache-2.0"],
+        "Under the MIT license or the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: (GPL-2.0 WITH Classpath-exception-2.0) AND EPL-2.0":
+            ["GPL-2.0 WITH Classpath-exception-2.0", "EPL-2.0"],
+    }
+    for text, names in cases.items():
+        for mark in ("", " * ", "# ", "// "):
+            marked = "\n".join((mark + line).rstrip() for line in text.split("\n"))
+            assert [x["license"] for x in licenses.find_licenses(marked)] == names, marked

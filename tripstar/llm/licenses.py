@@ -17,23 +17,26 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.arrow_text import bounded_chunks, text_array
 
+# What may stand between the name of a GNU licence and its version, or before both.
+OF = r"(?:version (\d(?: \d)?) of the )?"
+BY = r"(?: as published by the free software foundation)?(?: either)?(?: version| v)?"
+
 # Known sentences, as patterns over normalised text.  What a group matches
 # (a version or variant) becomes part of the identifier.
 SENTENCES = {
-    "spdx": r"^spdx license identifier (.+)$",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included",
-    "as-is": r"(?:the|this) software is provided (?:by .* )?as is",
+    "as-is": r"(?:the|this) software is provided (?:by .*? )?as is",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
-    "bsd-endorse": r"neither the name of .* may be used to endorse",
+    "bsd-endorse": r"neither the name of .*? may be used to endorse",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose",
     "apache": r"apache license(?: version)? ([12](?: \d)?)",
-    "agpl": r"gnu affero general public license(?: as published by .*)?(?: either)?(?: version)?(?: (3))?",
-    "lgpl": r"gnu (?:lesser|library) general public license(?: as published by .*)?(?: either)?(?: version)?(?: ([23](?: 1)?))?",
-    "gpl": r"gnu general public license(?: as published by .*)?(?: either)?(?: version)?(?: ([123]))?",
-    "later": r"or at your option any later version",
+    "agpl": rf"{OF}gnu affero general public license{BY}(?: (3)\b)?",
+    "lgpl": rf"{OF}gnu (?:lesser|library) general public license{BY}(?: ([23](?: 1)?)\b)?",
+    "gpl": rf"{OF}gnu general public license{BY}(?: ([123])\b)?",
+    "later": r"or (?:at your option )?any later version|(?<=\d )or later\b",
     "mpl": r"mozilla public license(?: version| v)? ([12] \d)",
     "mit": r"(?:under|by) the (?:terms of the )?mit license|mit licensed?$",
     "bsd": r"\bbsd ([23]) clause",
@@ -42,7 +45,7 @@ SENTENCES = {
     "reserved": r"^all rights reserved$",
 }
 
-# Names that a licence tag may give.
+# Usual spelling of common licence tags; others stay as written.
 TAGS = ["AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0",
         "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
         "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0"]
@@ -64,45 +67,68 @@ RULES = [
 # Every known sentence has one of these words, so other texts need no closer look.
 HINT = r"(?i)licen[sc]e|permission|provided|redistribut|endorse|later version|\bcc|creative commons|all rights reserved"
 PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
-SENTENCE = re.compile(r"[^\n]+?(?:[.;!?](?=\s|$)|(?=\n)|$)(?:\n(?=[a-z(])[^\n]*?(?:[.;!?](?=\s|$)|(?=\n)|$))*")
+SPELLING = {tag.lower(): tag for tag in TAGS}
+COMMENT = re.compile(r"(?m)^[ \t]*(?:/\*+|\*+/?|#+|//+|;+|--+|%+|<!--)(?=\s|$)")
+TAG = r"\(*[A-Za-z0-9][\w.+:-]*\)*"
+SPDX = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*({TAG}(?:\s+(?:AND|OR|WITH)\s+{TAG})*)")
+# A sentence goes on in the next line if that starts in lower case or with a
+# word that licence names are made of.
+END = r"(?:[.!?](?=\s|$)|(?=\n)|$)"
+WRAP = (r"(?:\n(?=[ \t]*[a-z(])|(?<=ersion)\n(?=[ \t]*\d)|(?<=[\w,;])\n(?=[ \t]*(?:GNU|Affero|Lesser|"
+        r"Library|General|Public|Free|Software|Foundation|License|Version|Apache|Mozilla|MIT|BSD)\b))")
+SENTENCE = re.compile(rf"[^\n]+?{END}(?:{WRAP}[^\n]*?{END})*")
 
 
 def normalise(sentence: str) -> str:
-    """Lower case, without comment marks and punctuation; one space between words."""
+    """Lower case, without punctuation; one space between words."""
     return " ".join(re.findall(r"\w+", sentence.lower()))
 
 
-def identify(sentence: str) -> tuple[str, str] | None:
-    """Identifier of a known sentence and the version or variant that it names."""
-    for name, pattern in PATTERNS.items():
-        if found := pattern.search(sentence):
-            parts = [g for g in found.groups() if g]
-            if name == "spdx":
-                rest = parts[0] + " "
-                tag = max((t for t in TAGS if rest.startswith(normalise(t) + " ")), key=len,
-                          default=None)
-                if tag is None:
-                    continue
-                return name, tag
-            if name == "cc":
-                parts[0] = parts[0].upper().replace(" ", "-")
-            return name, "-".join(p.replace(" ", "." if p[0].isdigit() else "-") for p in parts)
-    return None
+def identify(sentence: str) -> list[tuple[str, str]]:
+    """Identifiers in a normalised sentence, in order, each with the version or
+    variant that it names."""
+    hits = sorted(((m.start(), i, name, m) for i, (name, pattern) in enumerate(PATTERNS.items())
+                   for m in pattern.finditer(sentence)), key=lambda hit: hit[:2])
+    found, end = [], 0
+    for start, _, name, match in hits:
+        if start < end:
+            continue
+        end = match.end()
+        parts = [g for g in match.groups() if g]
+        if name == "cc":
+            parts[0] = parts[0].upper().replace(" ", "-")
+        found.append((name, "-".join(p.replace(" ", "." if p[0].isdigit() else "-") for p in parts)))
+    return found
+
+
+def tagged(expression: str) -> list[str]:
+    """Licences of a tag's expression; an exception stays with its licence."""
+    words = [w.rstrip(".:-") for w in re.sub(r"[()]", " ", expression).split()]
+    names = re.split(r" (?:AND|OR) ", " ".join(SPELLING.get(w.lower(), w) for w in words))
+    return [n for n in names if n not in ("NONE", "NOASSERTION")]
 
 
 def find_licenses(text: str) -> list[dict]:
     """Licences of a text in order: ``license, sentences, start, end`` (characters)."""
-    known = [(*hit, m.start(), m.end()) for m in SENTENCE.finditer(text)
-             if (hit := identify(normalise(m.group())))]
+    blank = lambda m: re.sub(r"[^\n]", " ", m.group())
+    text = COMMENT.sub(blank, text)      # places stay the same
+    known = [("spdx", name, m.start(), m.end()) for m in SPDX.finditer(text)
+             for name in tagged(m.group(1))]
+    known += [(*hit, m.start(), m.end()) for m in SENTENCE.finditer(SPDX.sub(blank, text))
+              for hit in identify(normalise(m.group()))]
+    known.sort(key=lambda k: k[2])
     found, at = [], 0
     while at < len(known):
         for names, license_name in RULES:
             run = known[at:at + len(names)]
             if tuple(k[0] for k in run) == names:
                 detail = next((k[1] for k in run if k[1]), "")
-                found.append({"license": license_name.replace("-{}", f"-{detail}" if detail else "")
-                              .replace("{}", detail), "sentences": list(names),
-                              "start": run[0][2], "end": run[-1][3]})
+                name = license_name.replace("-{}", f"-{detail}" if detail else "").replace("{}", detail)
+                # "See the GNU General Public License" after its notice is no other licence.
+                if detail or "{}" not in license_name or not any(
+                        f["license"].startswith(f"{name}-") for f in found):
+                    found.append({"license": name, "sentences": list(names),
+                                  "start": run[0][2], "end": run[-1][3]})
                 at += len(names)
                 break
         else:
