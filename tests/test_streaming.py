@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -102,6 +103,15 @@ def test_replaying_a_batch_rewrites_the_same_fact(spark, small_dir, scratch_dir)
     assert_same_rows(once, _sorted(batch))
 
 
+def test_a_missing_history_is_an_error(spark, small_dir, scratch_dir):
+    star = StarSchema.from_folder(spark, small_dir)
+    from tripstar.streaming.daily_facts import flight_fact_stream
+    fact = flight_fact_stream(spark, f"{scratch_dir}/fact", star.dim_airlines, star.dim_date)
+    rows = read_table(spark, small_dir, "flight_bookings").limit(5)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        fact.handle(rows, 1)
+
+
 @pytest.mark.parametrize("name", ["customer_change_history", "customer_feed_upsert",
                                   "hotel_change_history", "hotel_feed_upsert"])
 def test_feed_jobs_do_not_depend_on_batch_split(spark, data_root, scratch_dir, name):

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +58,17 @@ class DailyFactStream:
         self.partials = partials
         self.finish = finish
 
-    def _read_batches(self, name: str, upto: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
-        return df.where(F.col("batch_id") < upto)
+    def _seen_pairs(self, batch_id: int) -> DataFrame | None:
+        """Pairs of all earlier batches; fails if those of one are missing."""
+        earlier = [f"{self.root}/pairs/batch_id={n}" for n in range(batch_id)]
+        return self.spark.read.parquet(*earlier) if earlier else None
 
-    def _fact_version(self, batch_id: int) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/fact/batch_id={batch_id}")
-        except AnalysisException:
+    def _previous_fact(self, batch_id: int) -> DataFrame | None:
+        """The fact before a batch.  Only the first batch has none; for others
+        a missing fact is an error, as going on would drop all earlier bookings."""
+        if batch_id == 0:
             return None
+        return self.spark.read.parquet(f"{self.root}/fact/batch_id={batch_id - 1}")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch)
@@ -80,7 +78,7 @@ class DailyFactStream:
         month = F.coalesce(F.trunc(F.col(day), "month"), F.lit(_NO_DAY).cast("date"))
         pairs = rows.where(F.col("customer_id").isNotNull()) \
             .select(*self.group, "customer_id").distinct().withColumn("month", month)
-        seen = self._read_batches("pairs", batch_id)
+        seen = self._seen_pairs(batch_id)
         if seen is not None:
             months = [r[0] for r in pairs.select("month").distinct().collect()]
             seen = seen.where(F.col("month").isin(
@@ -95,7 +93,7 @@ class DailyFactStream:
             .select(*self.group, *self.partials, F.coalesce("customers", F.lit(0)).alias("customers"))
 
         measures = [*self.partials, "customers"]
-        previous = self._fact_version(batch_id - 1)
+        previous = self._previous_fact(batch_id)
         if previous is None:
             merged = delta
         else:
