@@ -15,23 +15,24 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 # Invented texts with the white space, marks and scripts that tokenizers stumble over.
 ODD_TEXTS = ["", " ", "a", " a  b", "x \n y\n\n  z \t", "tail  ", "nb  sp   em 　 x",
-             "it's  we'll 123 45%%%", "日本 語 😀 é", "<|endoftext|> now", "a\x1c b \x85 c",
+             "it's  we'll 123 45%%%", "日本 語 😀 é", "<|endoftext|> now", "a  <|endoftext|> b", "a\x1c b \x85 c",
              "word " * 3000, "y" * 5000, None]
 
 
-def plain_ids(text):
+def plain_ids(text, special_as_text=False):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("extra", [[], ["nul \x00 inside"]])
-def test_pieces_give_the_tokenizers_own_ids(extra):
+def test_pieces_give_the_tokenizers_own_ids(extra, special_as_text):
     texts = [t or "" for t in ODD_TEXTS] + extra
-    ids, lengths = tf.encode_texts(pa.array(texts, pa.large_string()), TOKENIZER)
+    ids, lengths = tf.encode_texts(pa.array(texts, pa.large_string()), TOKENIZER, special_as_text)
     found = np.split(ids, np.cumsum(lengths)[:-1])
-    assert [f.tolist() for f in found] == [plain_ids(t) for t in texts]
+    assert [f.tolist() for f in found] == [plain_ids(t, special_as_text) for t in texts]
 
 
 @pytest.mark.parametrize("high", [1, 2, 300, 50_000, 2 ** 32 - 1])

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.arrow_text import PieceMemo, bounded_chunks, ragged, text_array
+from tripstar.llm.arrow_text import PieceMemo, bounded_chunks, gather_ragged, ragged, text_array
 from tripstar.llm.files import new_folder, open_input, open_output
 
 BLOCK = 1024
@@ -197,21 +197,23 @@ class TokenFile:
         return self.ids(int(self.ends[number] - self.lengths[number]), int(self.ends[number]))
 
 
-_MEMOS: dict[str, tuple] = {}
+_MEMOS: dict[tuple, tuple] = {}
 
 
-def _load_tokenizer(path: str):
-    """The tokenizer of a file and its memo, once for each Python worker."""
-    if path not in _MEMOS:
-        from tokenizers import Tokenizer, decoders
+def _load_tokenizer(path: str, special_as_text: bool):
+    """The tokenizer of a file, its memo and its special strings, once for each Python worker."""
+    if (path, special_as_text) not in _MEMOS:
+        from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True    # their strings in a text are ordinary text
+        tokenizer.encode_special_tokens = special_as_text
         # Every byte is one character of a byte-level token, so its length is known.
         sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
         for token, number in tokenizer.get_vocab().items():
             sizes[number] = len(token)
+        special = [] if special_as_text else [
+            token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
         def encode(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             """New pieces are encoded joined; ids fall to pieces by their bytes."""
@@ -223,25 +225,37 @@ def _load_tokenizer(path: str):
             last = np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")
             return ids, np.diff(last, prepend=0)
 
-        _MEMOS[path] = tokenizer, PieceMemo(encode)
-    return _MEMOS[path]
+        _MEMOS[path, special_as_text] = tokenizer, PieceMemo(encode), special
+    return _MEMOS[path, special_as_text]
 
 
-def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, tokenizer_file: str,
+                 special_as_text: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of whole texts and the number of ids of each text.
 
+    Strings of special tokens in a text become their ids, as the tokenizer does by
+    default, or ordinary text if ``special_as_text``.
+
     A space before a visible character always begins a new token of a
     byte-level BPE, so texts fall into pieces there and each distinct piece is
     encoded once.  A text's first piece has no space before it; those, and
-    texts that hold the mark used for splitting, are encoded on their own.
+    texts that hold a special string or the mark used for splitting, are encoded
+    on their own.
     """
-    tokenizer, memo = _load_tokenizer(tokenizer_file)
+    tokenizer, memo, special = _load_tokenizer(tokenizer_file, special_as_text)
     mark = "\x00"
-    whole = np.asarray(pc.match_substring(texts, mark))
+    whole = np.zeros(len(texts), bool)
+    for found in (mark, *special):
+        whole |= np.asarray(pc.match_substring(texts, found), dtype=bool)
     if whole.any():
-        ids = [np.asarray(found.ids, np.int32) for found in
-               tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        return np.concatenate(ids), np.array([len(x) for x in ids], np.int64)
+        ids = [np.asarray(found.ids, np.int32) for found in tokenizer.encode_batch_fast(
+            texts.filter(pa.array(whole)).to_pylist(), add_special_tokens=False)]
+        rest, rest_lengths = encode_texts(texts.filter(pa.array(~whole)), tokenizer_file,
+                                          special_as_text)
+        lengths = np.concatenate([rest_lengths, [len(x) for x in ids]]).astype(np.int64)
+        place = np.argsort(np.concatenate([np.flatnonzero(~whole), np.flatnonzero(whole)]))
+        starts = np.cumsum(lengths) - lengths
+        return gather_ragged(np.concatenate([rest, *ids]), starts[place], lengths[place]), lengths[place]
     marked = pc.replace_substring_regex(texts, r" ([^\s\x0B\x{85}\p{Z}])", mark + r" \1")
     pieces, counts = ragged(pc.split_pattern(marked, mark))
     first = np.cumsum(counts) - counts
@@ -267,9 +281,12 @@ def append_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.nd
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
+                      key: str = "doc_id", text: str = "text",
+                      special_as_text: bool = False) -> DataFrame:
     """Encode all texts and write them in ascending key order.
 
+    ``special_as_text`` is that of ``encode_texts``.
+
     Null texts count as empty; null keys come first; rows of equal keys are
     ordered by their text, and repeated rows are all kept.  Returns one row
     for each file in order: ``shard, path, n_docs, n_ids`` and ``start``, the
@@ -285,8 +302,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int,
         writer = None
         for chunk in bounded_chunks(batches, "text"):
             writer = writer or TokenFileWriter(path)
-            ids, lengths = append_end(*encode_texts(text_array(chunk, "text"), tokenizer_file),
-                                      end_id)
+            ids, lengths = append_end(*encode_texts(text_array(chunk, "text"), tokenizer_file,
+                                                    special_as_text), end_id)
             keys = chunk.column("key").combine_chunks()
             writer.add(keys, ids, lengths)
         if writer:
