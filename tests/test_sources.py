@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.golden import ROWS, golden_tables, write_tables
 from tripstar.operators.quality import ChecksFailed
+from tripstar.plans.history import read_history
 from tripstar.plans.refresh import refresh_warehouse
 from tripstar.schemas import SCHEMAS
 from tripstar.sources import jdbc
@@ -131,14 +132,16 @@ def test_refresh_accumulates_history_and_failed_run_changes_nothing(spark, scrat
     refresh_warehouse(spark, _sources(spark, {"hotel": [tuple(r) for r in hotels]}), root,
                       second, report_only=True)
     warehouse = TableStore(spark, f"{root}/warehouse")
-    history = warehouse.read("dim_hotel_snapshot")
+    history = read_history(warehouse, "dim_hotel_snapshot")
     assert history.count() == 4
     assert history.where("nk_hotel_id = 11 AND valid_to IS NULL").first()["hotel_score"] == 7.0
     before = warehouse.current_versions()
     with pytest.raises(ChecksFailed):
         refresh_warehouse(spark, _sources(spark), root, dt.datetime(2024, 3, 3), report_only=False)
     assert warehouse.current_versions() == before
-    assert warehouse.read("dim_hotel_snapshot").count() == 4
+    assert read_history(warehouse, "dim_hotel_snapshot").count() == 4
+    audit = spark.read.parquet(f"{root}/_audit").where("status = 'failed'").collect()
+    assert [row["stage"] for row in audit] == ["check"] and "checks failed" in audit[0]["error"]
 
 
 def test_missing_source_fails_the_refresh(spark, scratch_dir, small_dir):

@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tripstar import jobs
 from tripstar.operators.dedup import distinct_flights
 from tripstar.plans.warehouse import StarSchema
+from tripstar.sources.parts import MissingHistory
 from tripstar.sources.tables import read_table
 
 
@@ -108,7 +108,7 @@ def test_a_missing_history_is_an_error(spark, small_dir, scratch_dir):
     from tripstar.streaming.daily_facts import flight_fact_stream
     fact = flight_fact_stream(spark, f"{scratch_dir}/fact", star.dim_airlines, star.dim_date)
     rows = read_table(spark, small_dir, "flight_bookings").limit(5)
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(MissingHistory):
         fact.handle(rows, 1)
 
 

@@ -9,7 +9,6 @@ the session's table store and return the published contents.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +18,32 @@ from tripstar.functions.text import normalize_text
 from tripstar.operators import sampling
 from tripstar.operators.dedup import FLIGHT_KEY, distinct_flights
 from tripstar.plans import (
-    analytics, checks, forecast, network, profiling, refresh, reports, segments,
+    analytics, checks, forecast, network, profiling, refresh, reports, sales, segments,
 )
 from tripstar.plans import history as hist
 from tripstar.plans.warehouse import DIMENSIONS, FACTS, StarSchema
 from tripstar.schemas import RAW_TABLES, SCHEMAS, SOURCE_TABLES
-from tripstar.session import work_dir
-from tripstar.sources import jdbc
+from tripstar.sources import jdbc, staging
 from tripstar.sources.audit import RunAudit
 from tripstar.sources.landing import extract_tables
-from tripstar.sources.staging import load_staging
-from tripstar.sources.store import TableStore, materialize, new_version
+from tripstar.sources.store import TableStore, materialize, new_version, warehouse_root
 from tripstar.sources.tables import Sources, read_table, table_path
 from tripstar.streaming import daily_facts
 from tripstar.streaming.ingest import (
     foreach_batch, ingest_deduplicated, read_stream, run_to_completion, single_file_stream_path,
 )
+from tripstar.streaming.upserts import RANGE, FeedUpsert
 
 AsOf = dt.datetime | str | None
 
 
+def _warehouse(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore(spark, f"{warehouse_root(spark, source_dir)}/warehouse")
+
+
 def _publish(spark: SparkSession, source_dir: str, table: str, as_of: AsOf) -> DataFrame:
     star = StarSchema.from_folder(spark, source_dir, as_of)
-    return TableStore.default(spark).publish_one(star.table(table), table)
+    return _warehouse(spark, source_dir).publish_one(star.table(table), table)
 
 
 # Dimensions and facts; each replaces its published table.
@@ -254,6 +256,31 @@ def ticket_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.ticket_price_outliers(_sources(spark, source_dir).flight_bookings)
 
 
+# Sales by the time of purchase, and routes.
+
+def booking_lead_time_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How early the seats of each departure month are bought, and at what price."""
+    src = _sources(spark, source_dir)
+    return sales.booking_lead_time_curve(src.flight_bookings, src.trip_purchases)
+
+
+def sales_volume_alerts(spark: SparkSession, source_dir: str, weeks: int = 8, low: float = 0.5,
+                        high: float = 2.0) -> DataFrame:
+    """Days on which far fewer or more trips were sold than on the same weekday before."""
+    return sales.sales_volume_alerts(_sources(spark, source_dir).trip_purchases, weeks, low, high)
+
+
+def daily_sales_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, seats, stays and their value per day of purchase."""
+    src = _sources(spark, source_dir)
+    return sales.daily_sales_volume(src.trip_purchases, src.flight_bookings, src.hotel_bookings)
+
+
+def direct_route_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport pairs that customers travel only by connecting flights."""
+    return network.direct_route_candidates(_sources(spark, source_dir).flight_bookings)
+
+
 # Profiles of the raw tables.
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,18 +325,30 @@ def shared_dimension_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # History.
 
-def dim_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer Type 2 history after the monthly snapshot runs; published."""
+def _histories(spark: SparkSession, source_dir: str) -> TableStore:
+    """Histories of the monthly runs; the nightly refresh keeps its own."""
+    return TableStore(spark, f"{warehouse_root(spark, source_dir)}/monthly_history")
+
+
+def dim_customer_snapshot(spark: SparkSession, source_dir: str,
+                          runs: list[dt.datetime] | None = None) -> DataFrame:
+    """Customer Type 2 history after the monthly snapshot runs (or the given ones).
+
+    The history is stored; only runs after its newest version are applied.
+    """
     src = _sources(spark, source_dir)
-    history = hist.customer_snapshot(src.customers, src.customer_updates)
-    return TableStore.default(spark).publish_one(history, "dim_customer_snapshot")
+    return hist.run_pending(
+        _histories(spark, source_dir), "dim_customer_snapshot", runs or hist.monthly_runs(),
+        lambda due, opened: hist.customer_snapshot(src.customers, src.customer_updates, due, opened))
 
 
-def dim_hotel_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hotel Type 2 history after the monthly snapshot runs; published."""
+def dim_hotel_snapshot(spark: SparkSession, source_dir: str,
+                       runs: list[dt.datetime] | None = None) -> DataFrame:
+    """Hotel Type 2 history, stored and extended like that of customers."""
     src = _sources(spark, source_dir)
-    history = hist.hotel_snapshot(src.hotel, src.hotel_updates)
-    return TableStore.default(spark).publish_one(history, "dim_hotel_snapshot")
+    return hist.run_pending(
+        _histories(spark, source_dir), "dim_hotel_snapshot", runs or hist.monthly_runs(),
+        lambda due, opened: hist.hotel_snapshot(src.hotel, src.hotel_updates, due, opened))
 
 
 def customer_state_as_of(spark: SparkSession, source_dir: str,
@@ -326,8 +365,10 @@ def customer_country_at_departure(spark: SparkSession, source_dir: str) -> DataF
                                               src.customer_updates)
 
 
-def _stream_state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
-    return state_dir or f"{work_dir(spark)}/streams/{name}-{new_version()}"
+def _stream_state_dir(spark: SparkSession, source_dir: str, name: str,
+                      state_dir: str | None) -> str:
+    """Where a stream keeps its progress: a later call resumes from there."""
+    return state_dir or f"{warehouse_root(spark, source_dir)}/streams/{name}"
 
 
 def _landing_path(source_dir: str, table: str, landing_path: str | None) -> str:
@@ -348,7 +389,7 @@ def customer_change_history(spark: SparkSession, source_dir: str,
                             state_dir: str | None = None, landing_path: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Event-time customer history; the feed is ingested as a stream first."""
-    state = _stream_state_dir(spark, "customer_updates", state_dir)
+    state = _stream_state_dir(spark, source_dir, "customer_updates", state_dir)
     feed = _ingest_feed(spark, source_dir, "customer_updates", ["customer_id", "changed_at"], state,
                         max_files_per_trigger, landing_path)
     return hist.customer_change_history(_sources(spark, source_dir).customers, feed)
@@ -358,35 +399,45 @@ def hotel_change_history(spark: SparkSession, source_dir: str,
                          state_dir: str | None = None, landing_path: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Event-time hotel history; the feed is ingested as a stream first."""
-    state = _stream_state_dir(spark, "hotel_updates", state_dir)
+    state = _stream_state_dir(spark, source_dir, "hotel_updates", state_dir)
     feed = _ingest_feed(spark, source_dir, "hotel_updates", ["hotel_id", "changed_at"], state,
                         max_files_per_trigger, landing_path)
     return hist.hotel_change_history(_sources(spark, source_dir).hotel, feed)
 
 
+def _merge_feed(spark: SparkSession, source_dir: str, table: str, key: str, columns: list[str],
+                state_dir: str | None, landing_path: str | None,
+                max_files_per_trigger: int | None, key_range: int) -> DataFrame:
+    feed = f"{table.rstrip('s')}_updates"
+    state = _stream_state_dir(spark, source_dir, f"{table}-merge", state_dir)
+    target = FeedUpsert(TableStore(spark, f"{state}/tables"), table, key, columns, key_range)
+    target.start_from(read_table(spark, source_dir, table))
+    stream = read_stream(spark, _landing_path(source_dir, feed, landing_path), SCHEMAS[feed],
+                         max_files_per_trigger)
+    run_to_completion(foreach_batch(stream, target.merge, f"{state}/_checkpoints/{feed}"))
+    return target.current()
+
+
 def customer_feed_upsert(spark: SparkSession, source_dir: str,
                          state_dir: str | None = None, landing_path: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         key_range: int = RANGE) -> DataFrame:
     """Customers with the change feed merged in by key, latest change winning.
 
-    The stream appends each distinct feed row once to the feed log; the
-    merged table is the newest record per key over base and log, so a replay
-    or a late older row can never overwrite a newer state.
+    The merged table is stored in ranges of ``key_range`` ids, and each batch of the
+    feed rewrites only the ranges that it changes.  A later call goes on from there.
     """
-    state = _stream_state_dir(spark, "customer_updates", state_dir)
-    feed = _ingest_feed(spark, source_dir, "customer_updates", ["customer_id", "changed_at"], state,
-                        max_files_per_trigger, landing_path)
-    return hist.customer_feed_upsert(_sources(spark, source_dir).customers, feed)
+    return _merge_feed(spark, source_dir, "customers", "customer_id", hist.CUSTOMER_FIELDS,
+                       state_dir, landing_path, max_files_per_trigger, key_range)
 
 
 def hotel_feed_upsert(spark: SparkSession, source_dir: str,
                       state_dir: str | None = None, landing_path: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hotels with the change feed merged in by key, latest change winning."""
-    state = _stream_state_dir(spark, "hotel_updates", state_dir)
-    feed = _ingest_feed(spark, source_dir, "hotel_updates", ["hotel_id", "changed_at"], state,
-                        max_files_per_trigger, landing_path)
-    return hist.hotel_feed_upsert(_sources(spark, source_dir).hotel, feed)
+                      max_files_per_trigger: int | None = None,
+                      key_range: int = RANGE) -> DataFrame:
+    """Hotels with the change feed merged in by key, stored like customers."""
+    return _merge_feed(spark, source_dir, "hotel", "hotel_id", hist.HOTEL_FIELDS,
+                       state_dir, landing_path, max_files_per_trigger, key_range)
 
 
 def late_update_quarantine(spark: SparkSession, source_dir: str,
@@ -397,7 +448,8 @@ def late_update_quarantine(spark: SparkSession, source_dir: str,
     Each feed is read as a stream; late rows go to the quarantine table and
     on-time rows to the accepted feed, both deduplicated across batches.
     """
-    state = _stream_state_dir(spark, "quarantine", state_dir)
+    state = _stream_state_dir(
+        spark, source_dir, f"quarantine-{max_delay.total_seconds():.0f}s", state_dir)
     quarantined = []
     for table, entity in (("customer_updates", "customer_id"), ("hotel_updates", "hotel_id")):
         stream = read_stream(spark, single_file_stream_path(table_path(source_dir, table)),
@@ -422,7 +474,7 @@ def flight_bookings_stream_ingest(spark: SparkSession, source_dir: str,
 
     Give the same ``state_dir`` to resume after a stop from saved progress.
     """
-    state = _stream_state_dir(spark, "flight_bookings", state_dir)
+    state = _stream_state_dir(spark, source_dir, "flight_bookings", state_dir)
     return _ingest_feed(spark, source_dir, "flight_bookings",
                         ["trip_id", "flight_number", "seat_number"], state, max_files_per_trigger,
                         landing_path)
@@ -431,7 +483,7 @@ def flight_bookings_stream_ingest(spark: SparkSession, source_dir: str,
 def _daily_stream(spark: SparkSession, source_dir: str, table: str, key: list[str],
                   make_fact, state_dir: str | None, max_files_per_trigger: int | None,
                   landing_path: str | None):
-    state = _stream_state_dir(spark, f"daily-{table}", state_dir)
+    state = _stream_state_dir(spark, source_dir, f"daily-{table}", state_dir)
     fact = make_fact(f"{state}/fact_state")
     stream = read_stream(spark, _landing_path(source_dir, table, landing_path),
                          SCHEMAS[table], max_files_per_trigger).dropDuplicates(key)
@@ -472,7 +524,7 @@ def _source_reader(spark: SparkSession, source_dir: str):
 def extract_source_tables(spark: SparkSession, source_dir: str,
                           landing_root: str | None = None) -> DataFrame:
     """Land the seven source tables as CSV folders with an audit row each."""
-    root = landing_root or f"{work_dir(spark)}/landing"
+    root = landing_root or f"{warehouse_root(spark, source_dir)}/landing"
     audit = RunAudit(spark, f"{root}/_audit", new_version())
     counts = extract_tables(spark, _source_reader(spark, source_dir), root, audit)
     return spark.createDataFrame(list(counts.items()), "table_name string, rows_extracted bigint")
@@ -480,15 +532,29 @@ def extract_source_tables(spark: SparkSession, source_dir: str,
 
 def load_staging_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Land the sources, then load them into staging all or none."""
-    root = root or f"{work_dir(spark)}/loads/{new_version()}"
+    root = root or warehouse_root(spark, source_dir)
     audit = RunAudit(spark, f"{root}/_audit", new_version())
     extract_tables(spark, _source_reader(spark, source_dir), f"{root}/landing", audit)
-    load = load_staging(spark, f"{root}/landing", TableStore(spark, f"{root}/staging"), audit)
+    load = staging.load_staging(spark, f"{root}/landing", TableStore(spark, f"{root}/staging"), audit)
     rows = [(t, load.rows_read[t], load.rows_loaded[t], load.published) for t in SOURCE_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint, "
                                        "published boolean")
 
 
+def load_with_rejects(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load all bookings that meet the staging constraints and report the others.
+
+    Returns one row for each booking set aside and constraint it breaks.
+    """
+    root = root or warehouse_root(spark, source_dir)
+    audit = RunAudit(spark, f"{root}/_audit", new_version())
+    extract_tables(spark, _source_reader(spark, source_dir), f"{root}/landing", audit)
+    load = staging.load_with_rejects(spark, f"{root}/landing", TableStore(spark, f"{root}/staging"), audit)
+    if not load.published:
+        raise ChecksFailed(failed_checks(load.report))
+    return load.rejects
+
+
 def jdbc_source_extract(spark: SparkSession, source_dir: str, url: str | None = None,
                         num_partitions: int = 8) -> DataFrame:
     """Read every source table over JDBC by key ranges and compare with the source.
@@ -528,7 +594,7 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str, as_of: AsOf =
     published.
     """
     star = StarSchema.with_distinct_bookings(_sources(spark, source_dir), as_of)
-    store = TableStore.default(spark)
+    store = _warehouse(spark, source_dir)
     observed = {name: checks.observe_nulls(star.table(name), name)
                 for name in (*DIMENSIONS, *FACTS)}
     versions = store.write_versions({name: df for name, (df, _) in observed.items()})
@@ -543,24 +609,43 @@ def warehouse_quality_report(spark: SparkSession, source_dir: str, as_of: AsOf =
     return report
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None,
-                      report_only: bool = True, root: str | None = None) -> DataFrame:
+                      report_only: bool = True, refused: str = "set_aside",
+                      root: str | None = None) -> DataFrame:
     """The nightly job end to end; returns one row per published table.
 
-    Each source folder gets its own warehouse (and history) under the shared
-    work folder unless ``root`` is given.  ``as_of`` defaults to the current
-    second, so a rerun later the same day is a new snapshot run.
+    Each source folder has its own warehouse and history unless ``root`` is given.
+    ``as_of`` defaults to the current second, so a rerun later the same day is a new
+    snapshot run.  By default, bookings that break a staging constraint are set aside
+    and failed warehouse checks are reported (see ``plans.refresh`` for the choices).
     """
-    if root is None:
-        digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-        root = f"{work_dir(spark)}/refresh/{digest}"
-    if as_of is None:
-        as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    result = refresh.refresh_warehouse(spark, _source_reader(spark, source_dir), root, as_of,
-                                       report_only)
+    result = refresh.refresh_warehouse(
+        spark, _source_reader(spark, source_dir), root or warehouse_root(spark, source_dir),
+        as_of or _now(), report_only, refused)
     return refresh.refresh_summary(spark, result)
 
 
+def refresh_from_database(spark: SparkSession, url: str, calendar_csv: str, root: str,
+                          database: str, as_of: dt.datetime | None = None,
+                          report_only: bool = False, refused: str = "stop",
+                          properties: dict[str, str] | None = None) -> DataFrame:
+    """The nightly job with a relational database as its source.
+
+    Reads the seven source tables over JDBC from ``url`` and the calendar from
+    ``calendar_csv``, runs all stages under ``root`` and publishes every table as a view
+    of the catalog's ``database``.  Returns one row per dimension and fact with the rows
+    that a query by name finds and the checks that fail on it.
+    """
+    reader = refresh.database_reader(spark, url, calendar_csv, properties=properties)
+    result = refresh.refresh_warehouse(spark, reader, root, as_of or _now(), report_only, refused)
+    refresh.publish_to_analysts(TableStore(spark, f"{root}/warehouse"), database)
+    return refresh.published_tables(spark, result, database)
+
+
 # The route network.
 
 def airport_hops_from_hub(spark: SparkSession, source_dir: str, origin: int | None = None) -> DataFrame:

@@ -66,3 +66,36 @@ def route_network_components(airports: DataFrame, bookings: DataFrame) -> DataFr
         F.col("node").cast("long").alias("airport_id"),
         F.col("component").cast("long").alias("component_id"),
         F.col("component_size").cast("long").alias("component_size"))
+
+
+def direct_route_candidates(flights: DataFrame) -> DataFrame:
+    """Airport pairs that customers travel only by connecting flights.
+
+    A trip's ends follow from its legs alone: the origin is left once more than it is
+    reached, the destination reached once more than it is left, and all other airports
+    balance.  Round trips have no such ends.  Trips with a flight that lacks an airport
+    are left out.  ``revenue`` is that of all seats of the trips.
+    """
+    rows = distinct_flights(flights, ["airport_src", "airport_dst", "price"])
+    known = F.col("airport_src").isNotNull() & F.col("airport_dst").isNotNull()
+    # First one row per leg, then per trip: seats are not carried further.
+    legs = rows.groupBy("trip_id", "flight_number", "airport_src", "airport_dst").agg(
+        F.sum("price").alias("revenue"))
+    trips = legs.groupBy("trip_id").agg(
+        F.sum("revenue").alias("revenue"), F.count_if(known).alias("n_legs"),
+        (F.count_distinct("flight_number")
+         - F.count_distinct(F.when(known, F.col("flight_number")))).alias("n_unknown")) \
+        .where("n_legs >= 2 AND n_unknown = 0")
+    visit = lambda airport, change: F.struct(F.col(airport).alias("airport"), F.lit(change).alias("d"))
+    balance = legs.where(known).select("trip_id", F.inline(
+        F.array(visit("airport_src", 1), visit("airport_dst", -1)))) \
+        .groupBy("trip_id", "airport").agg(F.sum("d").alias("d")).where("d <> 0")
+    ends = balance.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("d").alias("most"), F.min("d").alias("least"),
+        F.max_by("airport", "d").alias("origin"), F.min_by("airport", "d").alias("destination")) \
+        .where("n = 2 AND most = 1 AND least = -1")
+    direct = flights.select(F.col("airport_src").alias("origin"),
+                            F.col("airport_dst").alias("destination")).distinct()
+    return (trips.join(ends, "trip_id").groupBy("origin", "destination")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("revenue").cast("long").alias("revenue"))
+            .join(direct, ["origin", "destination"], "left_anti"))

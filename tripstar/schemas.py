@@ -60,6 +60,8 @@ FEED_TIMES = (("changed_at", TimestampNTZType()), ("loaded_at", TimestampNTZType
 CUSTOMER_UPDATES = _schema(*CUSTOMER_COLUMNS, *FEED_TIMES)
 HOTEL_UPDATES = _schema(*HOTEL_COLUMNS, *FEED_TIMES)
 
+TRIP_PURCHASES = _schema(("trip_id", LongType()), ("purchased_at", TimestampNTZType()))
+
 SCHEMAS: dict[str, StructType] = {
     "airlines": AIRLINES,
     "airports": AIRPORTS,
@@ -71,6 +73,7 @@ SCHEMAS: dict[str, StructType] = {
     "hotel_bookings": HOTEL_BOOKINGS,
     "customer_updates": CUSTOMER_UPDATES,
     "hotel_updates": HOTEL_UPDATES,
+    "trip_purchases": TRIP_PURCHASES,
 }
 
 # The seven tables copied from the booking system on every refresh, parents

@@ -10,11 +10,13 @@ Readers resolve a table through the newest manifest that lists it, so:
 * a reader never sees a half-written table.
 
 Old versions are kept; retention is up to the operator of the warehouse.
+Tables that a batch changes only here and there are kept in parts (``sources.parts``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -48,11 +50,6 @@ class TableStore:
         self.write_options = dict(write_options or {})
         self.read_options = dict(read_options or {})
 
-    @classmethod
-    def default(cls, spark: SparkSession, name: str = "warehouse") -> TableStore:
-        """The store in the session's shared work folder."""
-        return cls(spark, f"{work_dir(spark)}/{name}")
-
     def _data_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{version}"
 
@@ -144,6 +141,34 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
+    def append_version(self, df: DataFrame, table: str, most: int = 64) -> str:
+        """A version of ``table`` that adds ``df`` to the current rows; not yet current.
+
+        Only ``df`` is written: the version names the folders of all its rows.
+        Beyond ``most`` folders they are written anew as one.
+        """
+        current = self.current_version(table)
+        if current is None:
+            return self.write_version(df, table)
+        folders = current.strip("{}").split(",")
+        if len(folders) >= most:
+            return self.write_version(self.read(table).unionByName(df), table)
+        return "{" + ",".join([*folders, self.write_version(df, table)]) + "}"
+
+    def publish_views(self, database: str, tables: Mapping[str, Sequence[str]]) -> list[str]:
+        """Publish tables to analysts as views of the catalog's ``database``.
+
+        ``tables`` maps the name of each view to the stored tables whose rows it
+        holds.  Each view is replaced in one step, so queries never miss it.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog'")
+        current = self.current_versions()
+        for view, stored in tables.items():
+            rows = " UNION ALL ".join(
+                f"SELECT * FROM {self.fmt}.`{self._data_path(t, current[t])}`" for t in stored)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {rows}")
+        return [f"{database}.{view}" for view in tables]
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose every current table as a temporary view for ``spark.sql``."""
         names = []
@@ -153,6 +178,14 @@ class TableStore:
         return names
 
 
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """The folder of the warehouse that belongs to a source folder, in the shared work
+    folder; all jobs over the same sources publish there."""
+    source = source_dir.rstrip("/")
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/warehouses/{digest}"
+
+
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 

@@ -3,20 +3,11 @@
 Each micro-batch (already free of rows seen in earlier batches) is reduced to
 mergeable partial aggregates per (day, entity) group: rows, price sum and
 count, stay revenue sum and count, breakfasts.  Distinct customers are not
-additive, so the job also keeps the distinct (group, customer) pairs; a
-batch adds to a group only the pairs not seen in any earlier batch.
+additive, so the distinct (group, customer) pairs are kept as well.
 
-State lives in two batch-keyed folders under ``root``:
-
-* ``pairs/batch_id=N``: pairs first seen in batch N, sorted by the month of
-  their day, so Parquet statistics let a batch skip the months it does not
-  touch;
-* ``fact/batch_id=N``: the whole fact after batch N, the upsert of batch N's
-  changed groups into the fact after batch N-1.
-
-Everything a batch writes is derived from batch N-1's outputs and batch N's
-rows only, and overwrites its own batch folder, so replaying a batch after a
-crash rewrites identical files: no group is counted twice.
+Both tables are stored by month.  A batch reads and replaces only the months in
+which it has bookings, and all of them become current at once together with the
+batch's number, so a replayed batch counts nothing twice.
 """
 
 from __future__ import annotations
@@ -28,21 +19,8 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.dates import stay_nights, stay_total_price
 from tripstar.operators.joins import calendar_lookup, lookup
-
-
-# Month standing for rows without a day in the pairs' month column.
-_NO_DAY = "0001-01-01"
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    how: str) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = part if cond is None else cond & part
-    return left.join(renamed, cond, how)
+from tripstar.sources.parts import PART, PartStore
+from tripstar.sources.store import TableStore, materialize
 
 
 class DailyFactStream:
@@ -51,74 +29,41 @@ class DailyFactStream:
     def __init__(self, spark: SparkSession, root: str, group: Sequence[str],
                  prepare: Callable[[DataFrame], DataFrame],
                  partials: dict[str, Column], finish: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.parts = PartStore(TableStore(spark, root))
         self.group = list(group)
         self.prepare = prepare
         self.partials = partials
         self.finish = finish
 
-    def _seen_pairs(self, batch_id: int) -> DataFrame | None:
-        """Pairs of all earlier batches; fails if those of one are missing."""
-        earlier = [f"{self.root}/pairs/batch_id={n}" for n in range(batch_id)]
-        return self.spark.read.parquet(*earlier) if earlier else None
-
-    def _previous_fact(self, batch_id: int) -> DataFrame | None:
-        """The fact before a batch.  Only the first batch has none; for others
-        a missing fact is an error, as going on would drop all earlier bookings."""
-        if batch_id == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/fact/batch_id={batch_id - 1}")
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.prepare(batch)
-        delta = rows.groupBy(*self.group).agg(*[expr.alias(n) for n, expr in self.partials.items()])
-
-        day = self.group[0]
-        month = F.coalesce(F.trunc(F.col(day), "month"), F.lit(_NO_DAY).cast("date"))
-        pairs = rows.where(F.col("customer_id").isNotNull()) \
-            .select(*self.group, "customer_id").distinct().withColumn("month", month)
-        seen = self._seen_pairs(batch_id)
-        if seen is not None:
-            months = [r[0] for r in pairs.select("month").distinct().collect()]
-            seen = seen.where(F.col("month").isin(
-                [F.lit(m.isoformat()).cast("date") for m in months]))
-            pairs = _null_safe_join(pairs, seen.select(*self.group, "customer_id"),
-                                    [*self.group, "customer_id"], "left_anti")
-        pairs.sortWithinPartitions("month").write.mode("overwrite") \
-            .parquet(f"{self.root}/pairs/batch_id={batch_id}")
-        new_pairs = self.spark.read.parquet(f"{self.root}/pairs/batch_id={batch_id}")
-        customers = new_pairs.groupBy(*self.group).agg(F.count(F.lit(1)).alias("customers"))
-        delta = _null_safe_join(delta, customers, self.group, "left") \
-            .select(*self.group, *self.partials, F.coalesce("customers", F.lit(0)).alias("customers"))
-
-        measures = [*self.partials, "customers"]
-        previous = self._previous_fact(batch_id)
-        if previous is None:
-            merged = delta
-        else:
-            prev = previous.select(*[F.col(k).alias(f"__p_{k}") for k in self.group],
-                                   *[F.col(m).alias(f"__p_{m}") for m in measures])
-            cond = None
-            for k in self.group:
-                part = delta[k].eqNullSafe(prev[f"__p_{k}"])
-                cond = part if cond is None else cond & part
-            joined = delta.join(prev, cond, "full")
-            merged = joined.select(
-                *[F.coalesce(F.col(k), F.col(f"__p_{k}")).alias(k) for k in self.group],
-                *[_add(F.col(m), F.col(f"__p_{m}")).alias(m) for m in measures])
-        merged.write.mode("overwrite").parquet(f"{self.root}/fact/batch_id={batch_id}")
+        """Add the bookings of one micro-batch."""
+        if not self.parts.is_new(batch_id):
+            return
+        month = F.coalesce(F.date_format(self.group[0], "yyyy-MM"), F.lit("none"))
+        rows = materialize(self.prepare(batch).withColumn(PART, month), "booking-batch")
+        months = [r[0] for r in rows.select(PART).distinct().collect()]
+        sums = rows.groupBy(*self.group).agg(*[e.alias(n) for n, e in self.partials.items()])
+        pairs = rows.where(F.col("customer_id").isNotNull()).select(*self.group, "customer_id")
+        stored_sums, stored_pairs = (self.parts.read(t, months) for t in ("sums", "pairs"))
+        if stored_sums is not None:
+            sums = stored_sums.unionByName(sums).groupBy(*self.group).agg(
+                *[F.sum(n).alias(n) for n in self.partials])
+        if stored_pairs is not None:
+            pairs = stored_pairs.unionByName(pairs)
+        self.parts.replace({"sums": sums.withColumn(PART, month),
+                            "pairs": pairs.distinct().withColumn(PART, month)}, batch_id)
 
     def current(self) -> DataFrame:
         """The fact after the last completed batch."""
-        versions = self.spark.read.parquet(f"{self.root}/fact")
-        last = versions.agg(F.max("batch_id")).first()[0]
-        return self.finish(versions.where(F.col("batch_id") == last).drop("batch_id"))
-
-
-def _add(a: Column, b: Column) -> Column:
-    """Sum of two partials where NULL means 'no value yet'."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+        sums, pairs = self.parts.read("sums"), self.parts.read("pairs")
+        none = F.lit(0).cast("long").alias("customers")
+        counted = sums.select(*self.group, *self.partials, none)
+        if pairs is not None:
+            zero = [F.lit(None).cast(counted.schema[n].dataType).alias(n) for n in self.partials]
+            customers = pairs.groupBy(*self.group).agg(F.count(F.lit(1)).alias("customers"))
+            counted = counted.unionByName(customers.select(*self.group, *zero, "customers")).groupBy(
+                *self.group).agg(*[F.sum(n).alias(n) for n in (*self.partials, "customers")])
+        return self.finish(counted)
 
 
 def flight_fact_stream(spark: SparkSession, root: str, dim_airlines: DataFrame,
