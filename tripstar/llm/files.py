@@ -19,6 +19,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def remove_folder(folder: str) -> None:
+    """Remove a folder that ``new_folder`` made in this run, once nothing reads it."""
+    filesystem, path = fs.FileSystem.from_uri(folder)
+    filesystem.delete_dir(path)
+
+
 def open_output(uri: str):
     """A writable stream; the file appears under a name no other attempt uses."""
     filesystem, path = fs.FileSystem.from_uri(uri)

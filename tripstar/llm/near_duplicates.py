@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tripstar.llm.arrow_text import (
     bounded_chunks, hash_words, mix64, split_words, text_array, with_end,
 )
-from tripstar.llm.files import map_array, new_folder, open_output
+from tripstar.llm.files import map_array, new_folder, open_output, remove_folder
 from tripstar.operators.graph import connected_components
 from tripstar.sources.store import materialize
 
@@ -312,6 +312,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     named = materialize(rated.join(first, "component").select(
         "node", F.col("first.key").alias("class_id"), F.col("first.node").alias("stands")),
         "text-classes")
+    remove_folder(folder)            # the classes are written; nothing reads shingles any more
     return signed.select("node", "key").join(named, "node").select(
         F.col("key").alias("doc_id"), "node", "class_id",
         (F.col("key").eqNullSafe(F.col("class_id")) & (F.col("node") == F.col("stands")))
