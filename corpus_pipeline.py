@@ -31,13 +31,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates; identical
     rows count as one."""
-    first = near_duplicate_classes(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("node").alias("_node")).distinct()
+    # One key for id and text, so that joining and dropping repeats need one shuffle.
+    row = lambda node: F.concat(node, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    first = near_duplicate_classes(docs).where("kept").select(row(F.col("node")).alias("_row"))
     node = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    marked = docs.withColumn("_node", node)
-    return (marked.join(first, marked["doc_id"].eqNullSafe(first["_id"])
-                        & (marked["_node"] == first["_node"]), "left_semi")
-            .dropDuplicates(["doc_id", "_node"]).select(*docs.columns))
+    return (docs.withColumn("_row", row(node)).join(first, "_row", "left_semi")
+            .dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
