@@ -2,9 +2,11 @@
 
 Each source gets a number of words to contribute.  All its documents are taken
 equally often on average, between zero and two times.  Dependent rounding makes
-that whole: two documents with fractional copies exchange words at random, such
-that both keep their expected value, until one of them has a whole number.
-Words are only moved, never made, so a source's total stays at its target.
+that whole: a document with fractional copies is paired with another, or with a
+bundle of smaller ones, and they exchange words at random until one has a whole
+number.  All move along one line whose direction is drawn such that every
+document keeps its expected number of copies.  Words are only moved, never made,
+so a source's total stays at its target.
 
 Documents meet in small groups first; the one document that each group leaves
 undecided meets those of other groups in a tree, so no source is ever in one
@@ -66,107 +68,107 @@ def source_targets(docs: DataFrame, source: str = "source", size: str = "size")
                           F.when(F.col("capped"), F.col("cap")).otherwise(share).alias("target"))
 
 
-def exchange(p: float, w: float, chance: np.ndarray, size: np.ndarray,
-             draw: float) -> tuple[float, np.ndarray]:
-    """Move words between one document and some others until the document has a
-    chance of 0 or 1, or none of the others has a fraction left.
+def exchange(i: int, others: list[int], chance: np.ndarray, size: np.ndarray,
+             draw: float) -> None:
+    """Move words between document ``i`` and its partners until one of them all
+    has a chance of 0 or 1.
 
-    The direction is drawn such that every chance keeps its expected value.
+    Each partner gives or takes a fixed share, so with the direction drawn in
+    inverse proportion to how far it leads, no expected value changes.
     """
-    up = min((1 - p) * w, float(chance @ size))
-    down = min(p * w, float((1 - chance) @ size))
-    if draw * (up + down) < down:
-        p, chance = p + up / w, chance * (1 - up / float(chance @ size))
-    else:
-        p, chance = p - down / w, 1 - (1 - chance) * (1 - down / float((1 - chance) @ size))
-    snap = np.round(np.append(chance, p))
-    near = np.abs(np.append(chance, p) - snap) < 1e-9
-    settled = np.where(near, snap, np.append(chance, p))
-    return float(settled[-1]), settled[:-1]
+    reach = np.minimum(chance[others], 1 - chance[others])
+    share = reach / (reach @ size[others])
+    gain = min((1 - chance[i]) * size[i], (chance[others] / share).min())
+    loss = min(chance[i] * size[i], ((1 - chance[others]) / share).min())
+    moved = gain if draw * (gain + loss) < loss else -loss
+    chance[i] += moved / size[i]
+    chance[others] -= moved * share
+    for k in (i, *others):
+        if abs(chance[k] - round(chance[k])) < 1e-9:
+            chance[k] = round(chance[k])
 
 
 def settle_group(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Give all documents but one a chance of 0 or 1; words stay the same.
 
     ``size`` is descending.  A document is paired with as many smaller ones
-    after it as can take or give its words, so it is decided at once and what
-    is left undecided is small.  The last ones are paired one by one.
+    after it as can take or give all its words, so it is decided at once and
+    what is left undecided is small.  Where they are too few, it is paired with
+    the next one alone.  Documents without words are decided one by one.
     """
-    chance = np.where((size > 0) & (chance > 0) & (chance < 1), chance, np.round(chance))
+    empty = (size <= 0) & (chance > 0) & (chance < 1)
+    chance = np.where(empty, rng.random(len(chance)) < chance, chance).astype(float)
     todo = list(np.flatnonzero((chance > 0) & (chance < 1)))
     while len(todo) > 1:
-        i, room, slack, n = todo[0], 0.0, 0.0, 0
-        up, down = (1 - chance[i]) * size[i], chance[i] * size[i]
-        while n + 1 < len(todo) and (room < up or slack < down):
+        i, reach, n = todo[0], 0.0, 0
+        need = max(chance[i], 1 - chance[i]) * size[i]
+        while n + 1 < len(todo) and reach < need:
             n += 1
-            room += chance[todo[n]] * size[todo[n]]
-            slack += (1 - chance[todo[n]]) * size[todo[n]]
-        others = todo[1:n + 1] if room >= up and slack >= down else todo[1:2]
-        chance[i], chance[others] = exchange(chance[i], size[i], chance[others], size[others],
-                                             rng.random())
+            reach += min(chance[todo[n]], 1 - chance[todo[n]]) * size[todo[n]]
+        exchange(i, todo[1:n + 1] if reach >= need else todo[1:2], chance, size, rng.random())
         todo = [k for k in todo[:n + 1] if 0 < chance[k] < 1] + todo[n + 1:]
     return chance
 
 
-def _settle(docs: DataFrame, level: int) -> DataFrame:
-    """Settle ``_chance`` within each (``source_no``, ``_group``) of about
+def _settle(docs: DataFrame, level: int, seed: int) -> DataFrame:
+    """Settle ``chance`` within each (``source_no``, ``group``) of about
     ``GROUP`` documents; at most one document of a group stays undecided."""
 
     def settle(table: pa.Table) -> pa.Table:
-        size, tie = (np.asarray(table.column(c)) for c in ("_size", "_tie"))
+        size, tie = (np.asarray(table.column(c)) for c in ("size", "tie"))
         order = np.lexsort((tie, -size))
         table = table.take(pa.array(order))
-        seed = [level, table.column("source_no")[0].as_py(), table.column("_group")[0].as_py()]
-        chance = settle_group(np.asarray(table.column("_chance")), size[order],
-                              np.random.default_rng(seed))
-        return table.set_column(table.column_names.index("_chance"), "_chance", pa.array(chance))
+        key = [seed, level, table.column("source_no")[0].as_py(), table.column("group")[0].as_py()]
+        chance = settle_group(np.asarray(table.column("chance")), size[order],
+                              np.random.default_rng(key))
+        return table.set_column(table.column_names.index("chance"), "chance", pa.array(chance))
 
-    return docs.groupBy("source_no", "_group").applyInArrow(settle, docs.schema)
+    return docs.groupBy("source_no", "group").applyInArrow(settle, docs.schema)
 
 
-def mix_sources(docs: DataFrame, source: str = "source", size: str = "size") -> DataFrame:
+def mix_sources(docs: DataFrame, source: str = "source", size: str = "size",
+                seed: int = 0) -> DataFrame:
     """Decide how many copies (0, 1 or 2) of each document the mix takes.
 
     ``docs`` has a column with each document's number of words.  Returns its
     columns with ``source_size, target, copies`` and ``taken`` (words taken,
-    repeats counted); columns of these names are replaced.  A null source is a
-    source of its own, documents without words add nothing and count as taken
-    once at most, repeated rows are each decided, and reruns agree.
+    repeats counted); columns of these names are replaced, any others are safe.
+    A null source is a source of its own, documents without words add nothing,
+    repeated rows are each decided, and reruns with the same ``seed`` agree.
     """
     added = ["source_size", "target", "copies", "taken"]
-    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in added))
-    targets = materialize(source_targets(docs, source, size), "mix-targets")
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in added)).alias("row"),
+                       F.col(f"`{source}`").alias("source"), F.col(f"`{size}`").cast("double").alias("size"))
+    targets = materialize(source_targets(docs), "mix-targets")
     most_groups = targets.agg(F.max(F.ceil(F.col("n_docs") / GROUP))).first()[0]
-    info = targets.withColumnRenamed("source", "_source")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    tie = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))
-    prepared = (docs.join(info, F.col(source).eqNullSafe(F.col("_source")))
-                .withColumns({"_rate": rate, "_tie": tie, "_size": F.col(size).cast("double")})
-                .withColumns({
-                    "_whole": F.floor("_rate").cast("int"),
-                    "_chance": F.col("_rate") - F.floor("_rate"),
-                    "_group": F.pmod("_tie", F.ceil(F.col("n_docs") / GROUP)).cast("long")})
-                .drop("_source", "_rate", "n_docs"))
-    state = materialize(_settle(prepared, 0), "mix-documents")
-    undecided = (F.col("_chance") > 0) & (F.col("_chance") < 1)
-    place = ["source_no", "_first"]
-    rest = state.where(undecided).select("source_no", "_group", F.col("_group").alias("_first"),
-                                         "_size", "_chance", "_tie")
-    decided = rest.limit(0).select(*place, F.col("_chance").alias("_late"))
+    prepared = (docs.join(targets.withColumnRenamed("source", "its_source"),
+                          F.col("source").eqNullSafe(F.col("its_source")))
+                .withColumns({"tie": F.xxhash64("row"), "whole": F.floor(rate).cast("int"),
+                              "chance": rate - F.floor(rate)})
+                .withColumn("group", F.pmod("tie", F.ceil(F.col("n_docs") / GROUP)).cast("long"))
+                .drop("source", "its_source", "n_docs"))
+    state = materialize(_settle(prepared, 0, seed), "mix-documents")
+    undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
+    place = ["source_no", "first"]
+    rest = state.where(undecided).select("source_no", "group", F.col("group").alias("first"),
+                                         "size", "chance", "tie")
+    decided = rest.limit(0).select(*place, F.col("chance").alias("late"))
     for level in range(1, 2 + math.ceil(math.log(max(most_groups or 1, 1), GROUP))):
-        met = materialize(_settle(rest.withColumn("_group", F.floor(F.col("_group") / GROUP)),
-                                  level), "mix-undecided")
-        decided = decided.union(met.where(~undecided).select(*place, "_chance"))
+        met = materialize(_settle(rest.withColumn("group", F.floor(F.col("group") / GROUP)),
+                                  level, seed), "mix-undecided")
+        decided = decided.union(met.where(~undecided).select(*place, "chance"))
         rest = met.where(undecided)
-    # One document of each source may be left; it goes to the nearer whole number.
-    decided = decided.union(rest.select(*place, F.round("_chance")))
-    late = decided.select(F.col("source_no").alias("_no"), F.col("_first"), "_late")
-    chance = F.when(undecided, F.col("_late")).otherwise(F.col("_chance"))
-    return (state.join(late, undecided & (F.col("source_no") == F.col("_no"))
-                       & (F.col("_group") == F.col("_first")), "left")
-            .withColumn("copies", F.col("_whole") + chance.cast("int"))
-            .withColumn("taken", F.col("copies") * F.col(f"`{size}`"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns), *added))
+    # One document of each source may be left; its own chance decides.
+    draw = F.pmod(F.xxhash64(F.lit(seed), "source_no", "tie"), F.lit(1 << 30)) / (1 << 30)
+    decided = decided.union(rest.select(*place, (draw < F.col("chance")).cast("double")))
+    late = decided.select(F.col("source_no").alias("late_no"), "first", "late")
+    chance = F.when(undecided, F.col("late")).otherwise(F.col("chance"))
+    return (state.join(late, undecided & (F.col("source_no") == F.col("late_no"))
+                       & (F.col("group") == F.col("first")), "left")
+            .withColumn("copies", F.col("whole") + chance.cast("int"))
+            .select("row.*", F.col("source_size").cast("long").alias("source_size"), "target", "copies",
+                    (F.col("copies") * F.col("size")).cast("long").alias("taken")))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
