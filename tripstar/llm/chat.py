@@ -9,7 +9,8 @@ recorded in the same order.
 
 Control strings inside texts and roles get a backslash after their first
 character (one more if they have some already), so no text can imitate a
-marker, and reading back takes one away again.
+marker, and reading back takes one away again.  Neighbouring texts are joined
+before they are escaped, so a marker can't be put together from parts either.
 """
 
 from __future__ import annotations
@@ -42,9 +43,19 @@ def _kind(part: Column) -> Column:
         part["kind"].isin(*TOKENS_PER_UNIT), part["kind"]).otherwise("document")
 
 
-def _visit(part: Column) -> Column:
-    return F.when(_kind(part) == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), _kind(part), F.lit("|>")))
+def _visit(parts: Column) -> Column:
+    """The body of a turn.  ``text`` gathers what is said until an attachment ends it."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def step(seen: Column, part: Column) -> Column:
+        kind = _kind(part)
+        return F.when(kind == "text", F.struct(
+            seen["done"].alias("done"),
+            F.concat(seen["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))).otherwise(F.struct(
+                F.concat(seen["done"], escape(seen["text"]), F.lit("<|"), kind, F.lit("|>")).alias("done"),
+                F.lit("").alias("text")))
+
+    return F.aggregate(parts, start, step, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -69,7 +80,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ).select(
         "conv_id", "turn", "role",
         F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|body|>")).alias("head"),
-        F.array_join(F.transform("parts", _visit), "").alias("body"),
+        _visit(F.col("parts")).alias("body"),
         F.transform(F.filter("parts", lambda p: _kind(p) != "text"), _attachment).alias("files"))
     whole = F.concat("head", "body", F.lit("<|end|>"))
     turn = F.struct("turn", "role", "body", "files", whole.alias("whole"),
@@ -91,13 +102,35 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         walked["spans"].alias("loss_spans"), F.flatten("turns.files").alias("attachments"))
 
 
+def _turn_fields(formatted: Column, group: int) -> Column:
+    """The roles (1) or bodies (2) of a formatted conversation, still escaped."""
+    return F.regexp_extract_all(formatted, F.lit(r"(?s)<\|turn\|>(.*?)<\|body\|>(.*?)<\|end\|>"),
+                                F.lit(group))
+
+
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation: ``role`` and ``text``, unescaped."""
-    def all_of(group: int) -> Column:
-        pattern = r"(?s)<\|turn\|>(.*?)<\|body\|>(.*?)<\|end\|>"
-        return F.transform(F.regexp_extract_all(formatted, F.lit(pattern), F.lit(group)), unescape)
+    return F.arrays_zip(F.transform(_turn_fields(formatted, 1), unescape).alias("role"),
+                        F.transform(_turn_fields(formatted, 2), unescape).alias("text"))
+
+
+def read_parts(formatted: Column) -> Column:
+    """The content parts of each turn: ``kind`` and ``text`` (null for attachments).
+
+    A text that says ``<|image|>`` is escaped, so it isn't taken for a placeholder.
+    Neighbouring texts come back as one, and empty ones are left out.
+    """
+    mark = r"<\|(" + "|".join(TOKENS_PER_UNIT) + r")\|>"
+
+    def parts(body: Column) -> Column:
+        texts = F.transform(F.split(body, mark, -1), lambda t: F.struct(
+            F.lit("text").alias("kind"), unescape(t).alias("text")))
+        files = F.transform(F.regexp_extract_all(body, F.lit(mark), F.lit(1)), lambda k: F.struct(
+            k.alias("kind"), F.lit(None).cast("string").alias("text")))
+        both = F.flatten(F.zip_with(texts, files, lambda t, f: F.array(t, f)))
+        return F.filter(both, lambda p: p["kind"].isNotNull() & ~F.coalesce(p["text"] == "", F.lit(False)))
 
-    return F.arrays_zip(all_of(1).alias("role"), all_of(2).alias("text"))
+    return F.transform(_turn_fields(formatted, 2), parts)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
