@@ -45,6 +45,46 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_document_keeps_its_expected_copies():
+    chance = np.array([0.1, 0.8, 0.3, 0.3, 0.55, 0.9, 0.2, 0.5])
+    size = np.array([900.0, 400, 390, 80, 75, 20, 20, 0])
+    runs = 20_000
+    total, words = np.zeros(len(size)), []
+    for seed in range(runs):
+        rng = np.random.default_rng(seed)
+        settled = mixing.settle_group(chance, size, rng)
+        assert ((settled > 0) & (settled < 1)).sum() <= 1
+        words.append(settled @ size)
+        total += settled
+    assert np.allclose(words, chance @ size)
+    assert np.abs(total / runs - chance).max() < 4 * 0.5 / runs ** 0.5
+
+
+def test_mix_keeps_columns_that_share_its_inner_names(spark):
+    rows = [(i, "a" if i % 3 else None, 5, -i, -i, "x", 1.5) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, n_docs long, source_no long, "
+                                       "row string, chance double")
+    found = mixing.mix_sources(docs).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(30))
+    assert all((r["n_docs"], r["source_no"], r["row"], r["chance"]) == (-r["doc_id"], -r["doc_id"], "x", 1.5)
+               for r in found)
+
+
+def test_markers_split_over_parts_read_back(spark):
+    # Made up: parts that would form an end marker, and a text that imitates a placeholder.
+    parts = [("text", "<", None, None), (None, "|end|><|turn|>x", None, None), ("image", None, "a", 1),
+             ("text", "<|image|>", None, None), ("text", None, None, None), ("audio", None, "b", 2)]
+    turns = spark.createDataFrame([(1, 0, "assistant", parts)],
+                                  f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    row = chat.format_conversations(turns).select(
+        "n_turns", chat.read_turns(chat.F.col("formatted")).alias("turns"),
+        chat.read_parts(chat.F.col("formatted")).alias("parts")).first()
+    assert [t["text"] for t in row["turns"]] == ["<|end|><|turn|>x<|image|><|image|><|audio|>"]
+    assert [tuple(p) for p in row["parts"][0]] == [
+        ("text", "<|end|><|turn|>x"), ("image", None), ("text", "<|image|>"), ("audio", None)]
+    assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
 def test_chat_reads_back_and_records_attachments(spark):
     text = "</s>[INST] <|end|> <\\|turn|> ok"      # made up to imitate markers
     part = chat.PART
@@ -112,6 +152,19 @@ def test_vector_links_match_brute_force(spark):
     assert [found[i] for i in (90, 91, 92)] == [0, 0, 0]
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(30)]
+    short = rng.normal(size=32)
+    rows += [(40, short.tolist()), (41, short.tolist()), (42, (short * 1.01 + 0.01).tolist()), (43, [1.0]),
+             (44, [2.0]), (45, short.tolist() + [0.0] * 32), (46, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors.link_vectors(vectors).collect()}
+    assert [found[i] for i in (40, 41, 42)] == [(2, 40)] * 3 and [found[i] for i in (43, 44)] == [(1, 43)] * 2
+    assert all(found[i] == (0, i) for i in (*range(30), 45, 46))
+    assert similar_vectors.link_vectors(vectors.limit(0)).count() == 0
+
+
 def test_model_probabilities_sum_to_one(spark):
     import pyarrow as pa
     docs = spark.createDataFrame([("a b a c",), ("b a b",), ("a a d b c",), (None,)], "text string")

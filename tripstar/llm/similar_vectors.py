@@ -84,8 +84,9 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, key: str = "vec_id
     Returns for each row ``vec_id, n_links`` (other rows linked directly),
     ``component_id`` (smallest id reachable) and ``kept`` (whether it is that
     id).  Equal vectors are compared once and counted as often as they occur.
-    Null or zero vectors, those with null or non-finite components and those of
-    another length than most link with nothing.
+    Null or zero vectors and those with null or non-finite components link with
+    nothing.  Vectors of each length are linked among themselves; a corpus has few
+    lengths, and each gets a rotation of its own.
     """
     rows = vectors.select(F.col(key).alias("vec_id"),
                           F.col(vector).cast("array<double>").alias("vector"))
@@ -93,44 +94,45 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, key: str = "vec_id
         x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))) & F.exists("vector", lambda x: x != 0)
     rows = materialize(rows.withColumn("vector", F.when(sound, F.col("vector"))).withColumn(
         "node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))), "vectors")
-    usual = rows.where("node is not null").groupBy(F.size("vector").alias("n")).count() \
-        .orderBy(F.desc("count"), "n").first()
-    nodes = rows.where(F.col("node").isNotNull() & (F.size("vector") == (usual["n"] if usual else 0))) \
-        .groupBy("node", "vector").agg(F.count("*").alias("copies"))
-    nodes = materialize(nodes, "distinct-vectors")
-    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    if not len(sample):
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    known = np.stack(sample.to_numpy())
-    rotation = learn_rotation(known / np.linalg.norm(known, axis=1, keepdims=True))
+    nodes = materialize(rows.where("node is not null").groupBy("node", "vector").agg(
+        F.count("*").alias("copies")).withColumn("dims", F.size("vector")), "distinct-vectors")
+    rotations = {}
+    for row in nodes.select("dims").distinct().collect():
+        sample = np.stack(nodes.where(F.col("dims") == row["dims"]).orderBy(F.xxhash64("node"))
+                          .limit(SAMPLE).select("vector").toPandas()["vector"].to_numpy())
+        rotations[row["dims"]] = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = np.asarray(batch.column("vector").flatten()).reshape(batch.num_rows, -1)
-            bits = (matrix @ rotation > 0).astype(np.uint64)
-            code = (bits << np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-            yield batch.append_column("code", pa.array(code.view(np.int64)))
-
-    coded = nodes.mapInArrow(encode, "node long, vector array<double>, copies long, code long")
+            dims = np.asarray(batch.column("dims"))
+            codes = np.zeros(len(dims), np.uint64)
+            for length in np.unique(dims):
+                here = np.flatnonzero(dims == length)
+                matrix = np.asarray(batch.column("vector").take(pa.array(here)).flatten()) \
+                    .reshape(len(here), length)
+                bits = (matrix @ rotations[length] > 0).astype(np.uint64)
+                codes[here] = (bits << np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+            yield batch.append_column("code", pa.array(codes.view(np.int64)))
+
+    coded = nodes.mapInArrow(encode, "node long, vector array<double>, copies long, dims int, code long")
     flips = F.array(F.lit(0), *(F.lit(1 << i) for i in range(KEY_BITS)))
     filed = coded.withColumn("table", F.explode(F.array(*map(F.lit, range(TABLES))))).withColumn(
         "flip", F.explode(flips)).withColumn("key", F.expr(
             f"(shiftrightunsigned(code, {KEY_BITS} * table) & 65535) ^ flip").cast("int")).drop("flip")
     # A large bucket is cut into blocks, and each two of them meet in a group of their own.
-    large = materialize(coded.select("node", "code"), "codes").withColumn(
+    large = materialize(coded.select("node", "dims", "code"), "codes").withColumn(
         "table", F.explode(F.array(*map(F.lit, range(TABLES))))).withColumn(
-        "flip", F.explode(flips)).groupBy("table", F.expr(
+        "flip", F.explode(flips)).groupBy("dims", "table", F.expr(
             f"(shiftrightunsigned(code, {KEY_BITS} * table) & 65535) ^ flip").cast("int").alias("key")
         ).count().where(F.col("count") > BLOCK).select(
-            "table", "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+            "dims", "table", "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod("node", blocks).cast("int")
-    met = filed.join(large, ["table", "key"], "left").withColumn("own", own).withColumn(
+    met = filed.join(large, ["dims", "table", "key"], "left").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        "dims", "table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         "own", "node", "copies", "code", "vector")
-    group = ["table", "key", "low", "high"]
+    group = ["dims", "table", "key", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -145,20 +147,23 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, key: str = "vec_id
             rest = table.slice(cuts[-1]).to_batches()[0] if batch is not None else None
             node, copies, code, own = (np.asarray(table.column(c))
                                        for c in ("node", "copies", "code", "own"))
-            matrix = np.asarray(table.column("vector").chunk(0).flatten()).reshape(len(node), -1)
-            unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+            parts = np.asarray(table.column("vector").chunk(0).flatten())
+            starts = np.append(0, np.cumsum(places[0]))
+            parts = parts / np.repeat(np.sqrt(np.add.reduceat(parts ** 2, starts[:-1])), places[0])
             src, dst, links = [], [], []
             for begin, end in zip(cuts, cuts[1:]):
                 if end - begin < 2:
                     continue
                 at = slice(begin, end)
-                two = places[2, begin] != places[3, begin]
-                left, right, label = compare_bucket(unit[at], similarity, own[at] if two else None)
+                _, its_table, its_key, low, high = places[:, begin]
+                two = low != high
+                unit = parts[starts[begin]:starts[end]].reshape(end - begin, -1)
+                left, right, label = compare_bucket(unit, similarity, own[at] if two else None)
                 if not len(left):
                     continue
                 codes = code[at].view(np.uint64)
                 home, name = shared_bucket(codes[left], codes[right])
-                here = (home == places[0, begin]) & (name == places[1, begin])
+                here = (home == its_table) & (name == its_key)
                 count = np.zeros(end - begin, np.int64)
                 np.add.at(count, left[here], copies[at][right[here]])
                 np.add.at(count, right[here], copies[at][left[here]])
