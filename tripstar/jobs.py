@@ -18,7 +18,8 @@ from tripstar.functions.text import normalize_text
 from tripstar.operators import sampling
 from tripstar.operators.dedup import FLIGHT_KEY, distinct_flights
 from tripstar.plans import (
-    analytics, checks, forecast, network, profiling, refresh, reports, sales, segments,
+    analytics, checks, forecast, network, profiling, recommendations, refresh, reports, sales,
+    segments,
 )
 from tripstar.plans import history as hist
 from tripstar.plans.warehouse import DIMENSIONS, FACTS, StarSchema
@@ -682,6 +683,12 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 5, seed: in
                                       k, seed)
 
 
+def hotel_recommendations(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """Up to ``n`` hotels for every customer that they have not stayed at."""
+    src = _sources(spark, source_dir)
+    return recommendations.hotel_recommendations(src.hotel_bookings, src.hotel, src.customers, n)
+
+
 def daily_bookings_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 28,
                             history_end: dt.date | None = None) -> DataFrame:
     """Daily flight and hotel bookings forecast for the days after the history.
