@@ -91,16 +91,16 @@ class StarSchema:
                                                self.dim_date, self.as_of, self.deduplicated)
 
     @classmethod
-    def with_distinct_bookings(cls, tables, as_of: AsOf = None) -> StarSchema:
-        """Deduplicate each booking table once, write it to the shared folder,
-        and build every fact from that: one shuffle per booking table instead
-        of one per fact."""
+    def with_distinct_bookings(cls, tables, as_of: AsOf = None, write=materialize) -> StarSchema:
+        """Deduplicate each booking table once, write it to the shared folder
+        (with ``write``, given a frame and a name), and build every fact from
+        that: one shuffle per booking table instead of one per fact."""
         staged = {name: tables[name] for name in (
             "aircrafts", "airlines", "airports", "customers", "hotel", "calendar_days")}
-        staged["flight_bookings"] = materialize(distinct_flights(tables["flight_bookings"]),
-                                                "distinct_flight_bookings")
-        staged["hotel_bookings"] = materialize(distinct_stays(tables["hotel_bookings"]),
-                                               "distinct_hotel_bookings")
+        staged["flight_bookings"] = write(distinct_flights(tables["flight_bookings"]),
+                                          "distinct_flight_bookings")
+        staged["hotel_bookings"] = write(distinct_stays(tables["hotel_bookings"]),
+                                         "distinct_hotel_bookings")
         return cls(staged, as_of, deduplicated=True)
 
     def table(self, name: str) -> DataFrame:

@@ -9,7 +9,8 @@ Readers resolve a table through the newest manifest that lists it, so:
 * several tables published together switch together (one manifest);
 * a reader never sees a half-written table.
 
-Old versions are kept; retention is up to the operator of the warehouse.
+``clean_up`` removes old versions and the remains of broken runs.  It touches only what
+the same store object wrote, so a process that refreshes every night keeps its store.
 Tables that a batch changes only here and there are kept in parts (``sources.parts``).
 """
 
@@ -22,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.session import work_dir
@@ -49,6 +50,7 @@ class TableStore:
         self.fmt = fmt
         self.write_options = dict(write_options or {})
         self.read_options = dict(read_options or {})
+        self._written: list[tuple[str, str]] = []      # what clean_up may remove
 
     def _data_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{version}"
@@ -60,6 +62,7 @@ class TableStore:
                       partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` to a fresh version folder of ``table``; not yet current."""
         version = new_version()
+        self._written.append((table, version))
         writer = df.write.mode("errorifexists").format(self.fmt).options(**self.write_options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -155,6 +158,51 @@ class TableStore:
             return self.write_version(self.read(table).unionByName(df), table)
         return "{" + ",".join([*folders, self.write_version(df, table)]) + "}"
 
+    def intermediate(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once and read back; the next ``clean_up`` removes it."""
+        return self.read_version(f"_{name}", self.write_version(df, f"_{name}"))
+
+    def versions(self, keep: int) -> dict[str, list[str]]:
+        """The last ``keep`` versions of every published table, newest first."""
+        if not self.current_versions():
+            return {}
+        manifests = self.spark.read.schema("table_name string, version string, m string") \
+            .json(self._manifest_root())
+        newest = Window.partitionBy("table_name").orderBy(F.desc("last"))
+        rows = manifests.groupBy("table_name", "version").agg(F.max("m").alias("last")).withColumn(
+            "age", F.row_number().over(newest)).where(F.col("age") <= keep).orderBy("table_name", "age")
+        found: dict[str, list[str]] = {}
+        for row in rows.collect():
+            found.setdefault(row["table_name"], []).append(row["version"])
+        return found
+
+    def clean_up(self, keep: int = 2) -> int:
+        """Remove what this store object wrote and no reader needs; returns how many folders.
+
+        The last ``keep`` versions of each table stay, with every folder they name, so a
+        table that grows by appending loses nothing.  Older versions, intermediates and
+        versions that a broken run never published go.  Call it between runs.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to stay")
+        needed = {(table.split("/")[0], folder) for table, versions in self.versions(keep).items()
+                  for version in versions for folder in version.strip("{}").split(",")}
+        gone = [written for written in self._written if written not in needed]
+        for table, version in gone:
+            path, files = self._hadoop_path(self._data_path(table, version))
+            files.delete(path, True)
+        self._written = [written for written in self._written if written in needed]
+        return len(gone)
+
+    def stored_bytes(self, table: str) -> int:
+        """Storage that a table takes, all versions and leftovers together."""
+        path, files = self._hadoop_path(f"{self.root}/{table}")
+        return files.getContentSummary(path).getLength()
+
+    def _hadoop_path(self, folder: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def publish_views(self, database: str, tables: Mapping[str, Sequence[str]]) -> list[str]:
         """Publish tables to analysts as views of the catalog's ``database``.
 
