@@ -20,29 +20,71 @@ from tripstar.llm.arrow_text import bounded_chunks, text_array
 # What may stand between the name of a GNU licence and its version, or before both.
 OF = r"(?:version (\d(?: \d)?) of the )?"
 BY = r"(?: as published by the free software foundation)?(?: either)?(?: version| v)?"
+DATED = r"version (\d(?: \d)?) (?:\d+ )?[a-z]+ \d{4}"
+NOT_ENDORSE = r"(?:neither the names? of|the names? of?) .*?(?:may|must) (?:not )?be used to endorse"
 
-# Known sentences, as patterns over normalised text.  What a group matches
-# (a version or variant) becomes part of the identifier.
+# Known sentences: a word that each holds, and its pattern in normalised text.
+# What a group matches (a version or variant) becomes part of the identifier.
 SENTENCES = {
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included",
-    "as-is": r"(?:the|this) software is provided (?:by .*? )?as is",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification",
-    "bsd-source": r"redistributions of source code must retain the above copyright notice",
-    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
-    "bsd-endorse": r"neither the name of .*? may be used to endorse",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose",
-    "apache": r"apache license(?: version)? ([12](?: \d)?)",
-    "agpl": rf"{OF}gnu affero general public license{BY}(?: (3)\b)?",
-    "lgpl": rf"{OF}gnu (?:lesser|library) general public license{BY}(?: ([23](?: 1)?)\b)?",
-    "gpl": rf"{OF}gnu general public license{BY}(?: ([123])\b)?",
-    "later": r"or (?:at your option )?any later version|(?<=\d )or later\b",
-    "mpl": r"mozilla public license(?: version| v)? ([12] \d)",
-    "mit": r"(?:under|by) the (?:terms of the )?mit license|mit licensed?$",
-    "bsd": r"\bbsd ([23]) clause",
-    "cc0": r"\bcc0\b|creative commons zero",
-    "cc": r"(?:\bcc|creative commons) (by(?: nc)?(?: sa| nd)?)\b(?: license)?(?: (\d \d))?",
-    "reserved": r"^all rights reserved$",
+    # Titles of whole licence texts, and sentences that stand at or near their ends.
+    "gpl-text": ("license", rf"^gnu general public license {DATED}"),
+    "lgpl-text": ("license", rf"^gnu (?:lesser|library) general public license {DATED}"),
+    "agpl-text": ("license", rf"^gnu affero general public license {DATED}"),
+    "gfdl-text": ("license", rf"^gnu free documentation license {DATED}"),
+    "apache-text": ("license", rf"^apache license {DATED}"),
+    "mpl-text": ("license", r"^mozilla public license version (\d \d)$"),
+    "epl-text": ("license", r"^eclipse public license(?: version| v)? ?(\d \d)$"),
+    "eupl-text": ("licence", r"^european union public licence v ?(\d \d)"),
+    "artistic-text": ("license", r"^the artistic license(?: (\d \d))?$"),
+    "close": ("", r"end of terms and conditions|instead of this license|why not lgpl html"
+                  r"|that s all there is to it|choose that version for the library"
+                  r"|how to apply and follow the gnu agpl|permit their use in free software"
+                  r"|limitations under the license$|as defined by the mozilla public license"
+                  r"|exhibit a may differ slightly|license the source code under secondary licenses"
+                  r"|waives its rights to a jury trial|production of a new eupl version|^the end$"),
+    # Sentences of short licences.
+    "mit-grant": ("permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    "mit-notice": ("permission", r"the above copyright notice and this permission notice(?: \w+){0,5} shall be included"),
+    "as-is": ("provided", r"(?:the|this) software is provided (?:by .*? )?as is"),
+    "boost-grant": ("permission", r"permission is hereby granted free of charge to any person or organization obtaining"),
+    "bsd-grant": ("redistribution", r"redistribution and use (?:in|of this software in) source and binary forms"),
+    "bsd-source": ("redistributions", r"redistributions of source code must retain the (?:above )?copyright notice"),
+    "bsd-binary": ("redistributions", r"redistributions in binary form must reproduce the above copyright notice"),
+    "bsd-advert": ("advertising", r"all advertising materials mentioning features or use of this software"),
+    "bsd-endorse": ("endorse", NOT_ENDORSE),
+    "isc-grant": ("permission", r"permission to use copy modify and (?:or )?distribute this software for any purpose "
+                                r"with or without fee is hereby granted provided"),
+    "0bsd-grant": ("permission", r"permission to use copy modify and (?:or )?distribute this software for any purpose "
+                                 r"with or without fee is hereby granted"),
+    "postgresql-grant": ("permission", r"permission to use copy modify and distribute this software and its documentation "
+                                       r"for any purpose without fee and without a written agreement"),
+    "hpnd-grant": ("permission", r"permission to use copy modify (?:and )?distribute (?:and sell )?this software and its "
+                                 r"documentation for any purpose(?: and without fee| is hereby granted)"),
+    "zlib-grant": ("permission", r"permission is granted to anyone to use this software for any purpose"),
+    "unlicense-grant": ("unencumbered", r"this is free and unencumbered software released into the public domain"),
+    # Mentions by name.
+    "agpl": ("license", rf"{OF}gnu affero general public license{BY}(?: ?(3)\b)?"),
+    "lgpl": ("license", rf"{OF}gnu (?:lesser|library) general public license{BY}(?: ?([23](?: 1)?)\b)?"),
+    "gpl": ("license", rf"{OF}gnu general public license{BY}(?: ?([123])\b)?"),
+    "gfdl": ("license", r"gnu free documentation license(?: version| v)?(?: ?(1 \d)\b)?"),
+    "later": ("later", r"or (?:at your option )?any later version|(?<=\d )or later\b"),
+    "apache": ("apache", r"apache (?:software )?license(?: version| v)? ?([12](?: \d)?)\b|apache ([12](?: \d)?) license"),
+    "mpl": ("license", r"mozilla public license(?: version| v)? ?([12] \d)"),
+    "epl": ("license", r"eclipse public license(?: version| v)? ?([12] \d)"),
+    "eupl": ("licen[sc]e", r"european union public licen[sc]e(?: version| v)? ?(1 \d)"),
+    "cddl": ("license", r"common development and distribution license(?: cddl)?(?: version| v)? ?(1 \d)"),
+    "boost": ("license", r"boost software license(?: version| v)? ?(1 0)"),
+    "ofl": ("license", r"sil open font license(?: version| v)? ?(1 \d)"),
+    "psf": ("license", r"(?:python software foundation|psf) license(?: agreement)?(?: version)? (2)\b"),
+    "artistic": ("license", r"artistic license(?: version| v)? ?([12] 0)"),
+    "wtfpl": ("license", r"do what the fuck you want to public license"),
+    "mit": ("mit", r"(?:under|by) the (?:terms of the )?mit license|mit licensed?$|^license mit$"),
+    "bsd": ("bsd", r"\bbsd ([234]) clause|\b([234]) clause bsd"),
+    "cc0": (r"\bcc0|creative", r"\bcc0\b|creative commons zero"),
+    "cc": (r"\bcc|creative", r"(?:\bcc|creative commons) (by(?: nc)?(?: sa| nd)?)\b(?: license)?(?: (\d \d))?"),
+    "cc-words": ("creative", r"creative commons (attribution(?: non ?commercial)?(?: share ?alike| no ?deriv\w*)?)"
+                             r"(?: (\d \d))?"),
+    "reserved": ("reserved", r"^(?:copyright .*)?all rights reserved$"),
 }
 
 # Usual spelling of common licence tags; others stay as written.
@@ -51,29 +93,41 @@ TAGS = ["AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD
         "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0"]
 
 # Ordered rules: a run of identifiers and the licence that it means.  Braces
-# take what the last sentence's pattern caught.
+# take what the first such sentence's pattern caught.  ``...`` stands for all
+# that a whole text says, other licences' names included, up to its end.
 RULES = [
+    *(((f"{name.lower()}-text", *rest), f"{name}-{{}}") for rest in ((..., "close"), ())
+      for name in ("GPL", "LGPL", "AGPL", "GFDL", "Apache", "MPL", "EPL", "EUPL", "Artistic")),
+    (("mit-grant", "bsd-source", "bsd-binary"), "NCSA"),
     (("mit-grant", "mit-notice", "as-is"), "MIT"), (("mit-grant", "mit-notice"), "MIT"),
-    (("mit-grant",), "MIT"), (("isc-grant",), "ISC"),
+    (("mit-grant",), "MIT"), (("boost-grant",), "BSL-1.0"), (("isc-grant",), "ISC"), (("0bsd-grant",), "0BSD"),
+    (("postgresql-grant",), "PostgreSQL"), (("hpnd-grant",), "HPND"), (("zlib-grant",), "Zlib"),
+    (("unlicense-grant",), "Unlicense"), (("wtfpl",), "WTFPL"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advert"), "BSD-4-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"), "BSD-3-Clause"),
+    (("bsd-grant", "bsd-source", "bsd-endorse"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("agpl", "later"), "AGPL-{}-or-later"), (("lgpl", "later"), "LGPL-{}-or-later"),
-    (("gpl", "later"), "GPL-{}-or-later"), (("agpl",), "AGPL-{}"), (("lgpl",), "LGPL-{}"),
-    (("gpl",), "GPL-{}"), (("apache",), "Apache-{}"), (("mpl",), "MPL-{}"), (("mit",), "MIT"),
-    (("bsd",), "BSD-{}-Clause"), (("cc0",), "CC0-1.0"), (("cc",), "CC-{}"), (("spdx",), "{}"),
-    (("reserved",), "All rights reserved"),
+    (("gpl", "later"), "GPL-{}-or-later"), (("gfdl", "later"), "GFDL-{}-or-later"),
+    (("agpl",), "AGPL-{}"), (("lgpl",), "LGPL-{}"), (("gpl",), "GPL-{}"), (("gfdl",), "GFDL-{}"),
+    (("apache",), "Apache-{}"), (("mpl",), "MPL-{}"), (("epl",), "EPL-{}"), (("eupl",), "EUPL-{}"),
+    (("cddl",), "CDDL-{}"), (("boost",), "BSL-{}"), (("ofl",), "OFL-{}"), (("psf",), "PSF-{}"),
+    (("artistic",), "Artistic-{}"), (("mit",), "MIT"), (("bsd",), "BSD-{}-Clause"), (("cc0",), "CC0-1.0"),
+    (("cc",), "CC-{}"), (("cc-words",), "CC-{}"), (("spdx",), "{}"), (("reserved",), "All rights reserved"),
 ]
 
-# Every known sentence has one of these words, so other texts need no closer look.
-HINT = r"(?i)licen[sc]e|permission|provided|redistribut|endorse|later version|\bcc|creative commons|all rights reserved"
-PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
+# A rule's first sentence holds its word, so texts with none of these words have no licence.
+FIRST = {names[0] for names, _ in RULES} - {"spdx"}
+HINT = "(?i)spdx|" + "|".join(sorted({SENTENCES[name][0] for name in FIRST}))
+PATTERNS = {name: (re.compile(word), re.compile(pattern)) for name, (word, pattern) in SENTENCES.items()}
+CC_PARTS = {"commercial": " nc", "share": " sa", "deriv": " nd"}
 SPELLING = {tag.lower(): tag for tag in TAGS}
 COMMENT = re.compile(r"(?m)^[ \t]*(?:/\*+|\*+/?|#+|//+|;+|--+|%+|<!--)(?=\s|$)")
 TAG = r"\(*[A-Za-z0-9][\w.+:-]*\)*"
 SPDX = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*({TAG}(?:\s+(?:AND|OR|WITH)\s+{TAG})*)")
-# A sentence goes on in the next line if that starts in lower case or with a
+# The dot of "v. 2.0" ends no sentence.  One goes on in the next line if that starts in lower case or with a
 # word that licence names are made of.
-END = r"(?:[.!?](?=\s|$)|(?=\n)|$)"
+END = r"(?:(?<! v)[.!?](?=\s|$)|(?=\n)|$)"
 WRAP = (r"(?:\n(?=[ \t]*[a-z(])|(?<=ersion)\n(?=[ \t]*\d)|(?<=[\w,;])\n(?=[ \t]*(?:GNU|Affero|Lesser|"
         r"Library|General|Public|Free|Software|Foundation|License|Version|Apache|Mozilla|MIT|BSD)\b))")
 SENTENCE = re.compile(rf"[^\n]+?{END}(?:{WRAP}[^\n]*?{END})*")
@@ -87,16 +141,18 @@ def normalise(sentence: str) -> str:
 def identify(sentence: str) -> list[tuple[str, str]]:
     """Identifiers in a normalised sentence, in order, each with the version or
     variant that it names."""
-    hits = sorted(((m.start(), i, name, m) for i, (name, pattern) in enumerate(PATTERNS.items())
-                   for m in pattern.finditer(sentence)), key=lambda hit: hit[:2])
+    hits = sorted(((m.start(), i, name, m) for i, (name, (word, pattern)) in enumerate(PATTERNS.items())
+                   if word.search(sentence) for m in pattern.finditer(sentence)), key=lambda hit: hit[:2])
     found, end = [], 0
     for start, _, name, match in hits:
         if start < end:
             continue
         end = match.end()
         parts = [g for g in match.groups() if g]
-        if name == "cc":
-            parts[0] = parts[0].upper().replace(" ", "-")
+        if name == "cc-words":
+            parts[0] = "by" + "".join(short for word, short in CC_PARTS.items() if word in parts[0])
+        if name.startswith("cc"):
+            parts[:1] = [p.upper().replace(" ", "-") for p in parts[:1]]
         found.append((name, "-".join(p.replace(" ", "." if p[0].isdigit() else "-") for p in parts)))
     return found
 
@@ -108,6 +164,24 @@ def tagged(expression: str) -> list[str]:
     return [n for n in names if n not in ("NONE", "NOASSERTION")]
 
 
+def run_length(names: list[str], at: int, rule: tuple) -> int:
+    """How many identifiers from a place on fit a rule; 0 if they don't.
+
+    A whole text reaches to the last closing sentence before the next title.
+    """
+    if ... not in rule:
+        return len(rule) if tuple(names[at:at + len(rule)]) == rule else 0
+    if names[at] != rule[0]:
+        return 0
+    last = 0
+    for i in range(at + 1, len(names)):
+        if names[i].endswith("-text"):
+            break
+        if names[i] == rule[-1]:
+            last = i + 1 - at
+    return last
+
+
 def find_licenses(text: str) -> list[dict]:
     """Licences of a text in order: ``license, sentences, start, end`` (characters)."""
     blank = lambda m: re.sub(r"[^\n]", " ", m.group())
@@ -117,19 +191,22 @@ def find_licenses(text: str) -> list[dict]:
     known += [(*hit, m.start(), m.end()) for m in SENTENCE.finditer(SPDX.sub(blank, text))
               for hit in identify(normalise(m.group()))]
     known.sort(key=lambda k: k[2])
+    names = [k[0] for k in known]
     found, at = [], 0
     while at < len(known):
-        for names, license_name in RULES:
-            run = known[at:at + len(names)]
-            if tuple(k[0] for k in run) == names:
-                detail = next((k[1] for k in run if k[1]), "")
+        # A copyright line above a licence's own text reserves nothing more.
+        granted = names[at] == "reserved" and at + 1 < len(names) and names[at + 1].endswith("-grant")
+        for rule, license_name in [] if granted else RULES:
+            if length := run_length(names, at, rule):
+                run = known[at:at + length]
+                detail = next((k[1] for k in run if k[1]), "") if "{}" in license_name else ""
                 name = license_name.replace("-{}", f"-{detail}" if detail else "").replace("{}", detail)
                 # "See the GNU General Public License" after its notice is no other licence.
                 if detail or "{}" not in license_name or not any(
                         f["license"].startswith(f"{name}-") for f in found):
-                    found.append({"license": name, "sentences": list(names),
+                    found.append({"license": name, "sentences": [k[0] for k in run],
                                   "start": run[0][2], "end": run[-1][3]})
-                at += len(names)
+                at += length
                 break
         else:
             at += 1
