@@ -159,8 +159,10 @@ def rate_documents(docs: DataFrame, text: str = "text", lang: str = "lang",
     text has no words and is rejected; without a known language the nearest
     of the ``references`` counts; repeated rows are each rated.
     """
-    own = docs.columns
-    counted = _read_text(docs, text, lang).withColumn(
+    # The caller's columns travel as one, so that none of their names can clash.
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    packed = docs.select(F.struct(*own).alias("_row"), F.col(text).alias("_text"), F.col(lang).alias("_lang"))
+    counted = _read_text(packed, "_text", "_lang").withColumn(
         "_lines", F.filter(F.split("_body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     windows = counted.withColumns({
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
@@ -192,7 +194,7 @@ def rate_documents(docs: DataFrame, text: str = "text", lang: str = "lang",
     }).withColumn("kept", ~F.col("base_failed") & (F.col("_distance.sum") <= 2 * MAX_DISTANCE))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "character_distance", "word_distance", "kept"]
-    return rated.select(*(F.col(f"`{c}`") for c in own if c not in added), *added)
+    return rated.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
