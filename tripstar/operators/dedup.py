@@ -10,9 +10,10 @@ copies inside one file never cross the network.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FLIGHT_KEY = ("trip_id", "flight_number", "seat_number")
 HOTEL_KEY = ("trip_id",)
@@ -38,3 +39,25 @@ def distinct_flights(bookings: DataFrame, columns: Sequence[str] | None = None)
 def distinct_stays(bookings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct hotel booking rows, optionally projected (key always kept)."""
     return distinct_rows(bookings, HOTEL_KEY, columns)
+
+
+def without_copies(df: DataFrame, key: Sequence[str], write: Callable[[DataFrame, str], DataFrame],
+                   most: int = 8_000_000) -> DataFrame:
+    """Distinct rows of ``df`` in their stored order, for tables with few copies.
+
+    Only a hash of each row's ``key`` is shuffled.  Rows whose hash occurs once are no
+    copies and stay where they are; the others are made distinct and stored with
+    ``write``, given a frame and a name.  With more than ``most`` repeated hashes, too
+    many to broadcast, all rows are shuffled.
+    """
+    hashed = F.xxhash64(*key)
+    repeated = write(df.groupBy(hashed.alias("__repeated")).count().where("count > 1")
+                     .select("__repeated"), "repeated_keys")
+    found = repeated.count()
+    if found == 0:
+        return df
+    if found > most:
+        return write(df.distinct(), "distinct_rows")
+    same = hashed == F.col("__repeated")
+    copies = write(df.join(F.broadcast(repeated), same, "left_semi").distinct(), "distinct_copies")
+    return df.join(F.broadcast(repeated), same, "left_anti").unionByName(copies)

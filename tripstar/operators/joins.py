@@ -16,10 +16,13 @@ and otherwise sort-merge joins them, with AQE splitting skewed partitions.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.functions.keys import surrogate_key
+
 _ids = itertools.count()
 
 
@@ -43,6 +46,24 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return fact.join(side, fact[fact_key] == side[alias], "left").drop(alias)
 
 
+def lookup_surrogate(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, output: str,
+                     write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The same rows as ``lookup`` of a dimension's surrogate key, without moving the fact.
+
+    The surrogate key is a hash of the natural key, so it can be computed in place for
+    every id with one dimension row.  Only the other ids are joined: those that the
+    dimension lacks or holds several times, stored with ``write``.
+    """
+    ids = fact.select(F.col(fact_key).alias("__id")).where(F.col("__id").isNotNull()).distinct()
+    held = dim.groupBy(F.col(dim_key).alias("__id")).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    odd = ids.join(held, "__id", "left").select("__id", F.coalesce("n", F.lit(0)).alias("n")).where("n != 1")
+    odd = write(odd.select("__id", F.explode(F.array_repeat(
+        F.col("n") > 0, F.greatest("n", F.lit(1)))).alias("__held")), f"odd_{fact_key}")
+    held = F.col(fact_key).isNotNull() & F.coalesce("__held", F.lit(True))
+    return fact.join(odd, fact[fact_key] == odd["__id"], "left").withColumn(
+        output, F.when(held, surrogate_key(fact_key))).drop("__id", "__held")
+
+
 def calendar_lookup(fact: DataFrame, calendar: DataFrame, date_column: str,
                     output: str) -> DataFrame:
     """Replace a date by the calendar's equal date; dates it lacks become NULL.

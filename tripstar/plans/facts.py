@@ -24,7 +24,7 @@ from tripstar.functions.audit import with_audit_columns
 from tripstar.functions.dates import stay_nights, stay_total_price
 from tripstar.functions.keys import surrogate_key
 from tripstar.operators.dedup import FLIGHT_KEY, HOTEL_KEY, distinct_flights, distinct_stays
-from tripstar.operators.joins import calendar_lookup, lookup
+from tripstar.operators.joins import calendar_lookup, lookup, lookup_surrogate
 
 AsOf = dt.datetime | str | None
 
@@ -41,18 +41,26 @@ def _stays(bookings: DataFrame, deduplicated: bool, columns=None) -> DataFrame:
     return distinct_stays(bookings, columns)
 
 
+def _surrogate(rows: DataFrame, dim: DataFrame, entity: str, write) -> DataFrame:
+    """Add the surrogate key of a dimension that grows with the business."""
+    if write is None:
+        return lookup(rows, dim, f"{entity}_id", f"nk_{entity}_id", {f"sk_{entity}_id": f"sk_{entity}_id"})
+    return lookup_surrogate(rows, dim, f"{entity}_id", f"nk_{entity}_id", f"sk_{entity}_id", write)
+
+
 def fact_flight_bookings(bookings: DataFrame, dim_customers: DataFrame,
                          dim_airlines: DataFrame, dim_aircrafts: DataFrame,
                          dim_airports: DataFrame, dim_date: DataFrame,
-                         as_of: AsOf = None, deduplicated: bool = False) -> DataFrame:
+                         as_of: AsOf = None, deduplicated: bool = False,
+                         write=None) -> DataFrame:
     """One row per distinct seat booking, resolved against the dimensions.
 
     With ``deduplicated`` the bookings are known to be distinct already (a
-    staging table) and the plan has no shuffle at all.
+    staging table) and the plan has no shuffle at all while customers are few.
+    With ``write``, which stores a frame under a name, it has none for any number.
     """
     rows = _flights(bookings, deduplicated)
-    rows = lookup(rows, dim_customers, "customer_id", "nk_customer_id",
-                  {"sk_customer_id": "sk_customer_id"})
+    rows = _surrogate(rows, dim_customers, "customer", write)
     rows = lookup(rows, dim_airlines, "airline_id", "nk_airline_id",
                   {"sk_airline_id": "sk_airline_id"})
     rows = lookup(rows, dim_aircrafts, "aircraft_id", "nk_aircraft_id",
@@ -75,12 +83,11 @@ def fact_flight_bookings(bookings: DataFrame, dim_customers: DataFrame,
 
 def fact_hotel_bookings(bookings: DataFrame, dim_customers: DataFrame, dim_hotel: DataFrame,
                         dim_date: DataFrame, as_of: AsOf = None,
-                        deduplicated: bool = False) -> DataFrame:
+                        deduplicated: bool = False, write=None) -> DataFrame:
     """One row per distinct stay with calendar-matched dates, nights and total."""
     rows = _stays(bookings, deduplicated)
-    rows = lookup(rows, dim_customers, "customer_id", "nk_customer_id",
-                  {"sk_customer_id": "sk_customer_id"})
-    rows = lookup(rows, dim_hotel, "hotel_id", "nk_hotel_id", {"sk_hotel_id": "sk_hotel_id"})
+    rows = _surrogate(rows, dim_customers, "customer", write)
+    rows = _surrogate(rows, dim_hotel, "hotel", write)
     rows = calendar_lookup(rows, dim_date, "check_in_date", "checkin_date_id")
     rows = calendar_lookup(rows, dim_date, "check_out_date", "checkout_date_id")
     nights = stay_nights("checkin_date_id", "checkout_date_id")

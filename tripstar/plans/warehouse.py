@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tripstar.operators.dedup import distinct_flights, distinct_stays
+from tripstar.operators.dedup import FLIGHT_KEY, HOTEL_KEY, without_copies
 from tripstar.plans import dimensions as dims
 from tripstar.plans import facts
 from tripstar.sources.store import materialize
@@ -31,13 +31,15 @@ class StarSchema:
 
     ``deduplicated`` declares the booking tables distinct already (staging
     tables, or bookings deduplicated once and checkpointed), so the facts
-    skip their own deduplication shuffle.
+    skip their own deduplication shuffle.  With ``write``, which stores a frame
+    under a name, bookings are not shuffled to find their customers and hotels.
     """
 
-    def __init__(self, tables, as_of: AsOf = None, deduplicated: bool = False):
+    def __init__(self, tables, as_of: AsOf = None, deduplicated: bool = False, write=None):
         self.tables = tables
         self.as_of = as_of
         self.deduplicated = deduplicated
+        self.write = write
 
     @classmethod
     def from_folder(cls, spark, source_dir: str, as_of: AsOf = None) -> StarSchema:
@@ -71,13 +73,14 @@ class StarSchema:
     def fact_flight_bookings(self) -> DataFrame:
         return facts.fact_flight_bookings(
             self.tables["flight_bookings"], self.dim_customers, self.dim_airlines,
-            self.dim_aircrafts, self.dim_airports, self.dim_date, self.as_of, self.deduplicated)
+            self.dim_aircrafts, self.dim_airports, self.dim_date, self.as_of, self.deduplicated,
+            self.write)
 
     @cached_property
     def fact_hotel_bookings(self) -> DataFrame:
         return facts.fact_hotel_bookings(self.tables["hotel_bookings"], self.dim_customers,
                                          self.dim_hotel, self.dim_date, self.as_of,
-                                         self.deduplicated)
+                                         self.deduplicated, self.write)
 
     @cached_property
     def fact_daily_flight_bookings(self) -> DataFrame:
@@ -92,16 +95,14 @@ class StarSchema:
 
     @classmethod
     def with_distinct_bookings(cls, tables, as_of: AsOf = None, write=materialize) -> StarSchema:
-        """Deduplicate each booking table once, write it to the shared folder
-        (with ``write``, given a frame and a name), and build every fact from
-        that: one shuffle per booking table instead of one per fact."""
+        """Find the copies in each booking table once, store them in the shared folder
+        (with ``write``, given a frame and a name), and build every fact from the
+        rest: bookings themselves are neither shuffled nor stored a second time."""
         staged = {name: tables[name] for name in (
             "aircrafts", "airlines", "airports", "customers", "hotel", "calendar_days")}
-        staged["flight_bookings"] = write(distinct_flights(tables["flight_bookings"]),
-                                          "distinct_flight_bookings")
-        staged["hotel_bookings"] = write(distinct_stays(tables["hotel_bookings"]),
-                                         "distinct_hotel_bookings")
-        return cls(staged, as_of, deduplicated=True)
+        staged["flight_bookings"] = without_copies(tables["flight_bookings"], FLIGHT_KEY, write)
+        staged["hotel_bookings"] = without_copies(tables["hotel_bookings"], HOTEL_KEY, write)
+        return cls(staged, as_of, deduplicated=True, write=write)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
