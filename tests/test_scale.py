@@ -6,7 +6,7 @@ from collections import Counter
 
 
 from tripstar.functions.keys import surrogate_key
-from tripstar.operators.dedup import without_copies
+from tripstar.operators.dedup import spread, without_copies
 from tripstar.operators.joins import lookup, lookup_surrogate
 from tripstar.sources.store import materialize
 
@@ -38,3 +38,7 @@ def test_surrogate_lookup_equals_a_join(spark):
     expected = lookup(fact, dim, "id", "nk", {"sk_id": "sk"})
     assert _rows(lookup_surrogate(fact, dim, "id", "nk", "sk_id", materialize)) == _rows(expected)
     assert expected.count() == 6
+
+
+def test_partitions_grow_with_the_rows(spark):
+    assert [spread(spark.range(n), "id", rows=10).rdd.getNumPartitions() for n in (5, 95)] == [1, 10]

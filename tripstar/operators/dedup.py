@@ -61,3 +61,8 @@ def without_copies(df: DataFrame, key: Sequence[str], write: Callable[[DataFrame
     same = hashed == F.col("__repeated")
     copies = write(df.join(F.broadcast(repeated), same, "left_semi").distinct(), "distinct_copies")
     return df.join(F.broadcast(repeated), same, "left_anti").unionByName(copies)
+
+
+def spread(df: DataFrame, *key: str, rows: int = 500_000) -> DataFrame:
+    """``df`` partitioned by ``key`` into about ``rows`` rows each, however large it is."""
+    return df.repartition(1 + df.count() // rows, *key)

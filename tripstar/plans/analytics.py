@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.dates import month_start, stay_nights, stay_total_price
 from tripstar.functions.text import normalize_text
-from tripstar.operators.dedup import distinct_flights, distinct_stays
+from tripstar.operators.dedup import distinct_flights, distinct_stays, spread
 from tripstar.operators.joins import exists_in
 
 
@@ -192,10 +192,8 @@ def trip_itinerary_summary(flights: DataFrame, stays: DataFrame) -> DataFrame:
     per-trip aggregate (including its distinct leg count) and the join to
     hotel trips all reuse that partitioning.
     """
-    rows = (flights.select("trip_id", "flight_number", "seat_number", "customer_id",
-                           "departure_date", "price")
-            .repartition("trip_id")
-            .distinct())
+    rows = spread(flights.select("trip_id", "flight_number", "seat_number", "customer_id",
+                                 "departure_date", "price"), "trip_id").distinct()
     trips = (rows.groupBy("trip_id")
              .agg(F.min("customer_id").alias("customer_id"),
                   F.count_distinct("flight_number").alias("legs"),
