@@ -419,8 +419,9 @@ def weekly_booking_volume_yoy(bookings: DataFrame) -> DataFrame:
 
 def seat_double_bookings(bookings: DataFrame) -> DataFrame:
     """Seats on one flight and day held by two or more trips."""
-    rows = bookings.where(F.col("departure_date").isNotNull())
-    return (rows.groupBy("flight_number", "departure_date", "seat_number")
+    seat = ("flight_number", "departure_date", "seat_number")
+    rows = spread(bookings.select(*seat, "trip_id"), *seat).where(F.col("departure_date").isNotNull())
+    return (rows.groupBy(*seat)
             .agg(F.count_distinct("trip_id").alias("trips"),
                  F.min("trip_id").alias("min_trip_id"), F.max("trip_id").alias("max_trip_id"))
             .where(F.col("trips") >= 2))
