@@ -93,3 +93,9 @@ def test_null_profile_of_an_empty_table_has_no_share(spark):
     from tripstar.plans.profiling import raw_null_profile
     rows = raw_null_profile({"empty": spark.createDataFrame([], "a long, b string")}).collect()
     assert [(r["row_count"], r["null_count"], r["null_share"]) for r in rows] == [(0, 0, None)] * 2
+
+
+def test_segments_are_fitted_on_stored_features(spark, small_dir):
+    from tripstar import jobs
+    files = jobs.customer_segments(spark, small_dir).inputFiles()
+    assert any("customer-features" in name for name in files)

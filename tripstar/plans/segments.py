@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.text import normalize_text
 from tripstar.operators.dedup import distinct_flights, distinct_stays
+from tripstar.sources.store import materialize
 
 FEATURES = ("log_seats", "log_trips", "log_avg_ticket", "premium_share", "log_stays",
             "log_nights", "log_hotel_spend")
@@ -62,7 +63,7 @@ def customer_segments(flights: DataFrame, stays: DataFrame, customers: DataFrame
                       k: int = 5, seed: int = 7) -> DataFrame:
     """Segment per customer: ``customer_id, customer_country, segment`` and the
     behaviour measures the segment was built from."""
-    features = customer_features(flights, stays)
+    features = materialize(customer_features(flights, stays), "customer-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
