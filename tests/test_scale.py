@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 
 from tripstar.functions.keys import surrogate_key
 from tripstar.operators.dedup import spread, without_copies
 from tripstar.operators.joins import lookup, lookup_surrogate
-from tripstar.sources.store import materialize
+from tripstar.sources.landing import landing_store
+from tripstar.sources.store import TableStore, materialize
 
 
 def _rows(df) -> Counter:
@@ -42,3 +44,12 @@ def test_surrogate_lookup_equals_a_join(spark):
 
 def test_partitions_grow_with_the_rows(spark):
     assert [spread(spark.range(n), "id", rows=10).rdd.getNumPartitions() for n in (5, 95)] == [1, 10]
+
+
+def test_landed_files_and_tables_are_compressed_and_split(spark, scratch_dir):
+    landing = landing_store(spark, f"{scratch_dir}/landing")
+    assert int(landing.write_options["maxRecordsPerFile"]) <= 1_000_000
+    for store, end in ((landing, ".csv"), (TableStore(spark, f"{scratch_dir}/tables"), ".zstd.parquet")):
+        folder = f"{store.root}/t/{store.write_version(spark.range(3), 't')}"
+        parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert parts and all(f.endswith(end) for f in parts)
