@@ -49,7 +49,7 @@ def test_partitions_grow_with_the_rows(spark):
 def test_landed_files_and_tables_are_compressed_and_split(spark, scratch_dir):
     landing = landing_store(spark, f"{scratch_dir}/landing")
     assert int(landing.write_options["maxRecordsPerFile"]) <= 1_000_000
-    for store, end in ((landing, ".csv"), (TableStore(spark, f"{scratch_dir}/tables"), ".zstd.parquet")):
+    for store, end in ((landing, ".csv.gz"), (TableStore(spark, f"{scratch_dir}/tables"), ".zstd.parquet")):
         folder = f"{store.root}/t/{store.write_version(spark.range(3), 't')}"
         parts = [f for f in os.listdir(folder) if f.startswith("part-")]
         assert parts and all(f.endswith(end) for f in parts)
