@@ -6,8 +6,9 @@ import collections
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
-from tripstar.plans.recommendations import hotel_recommendations, numbered
+from tripstar.plans.recommendations import best_of_block, hotel_recommendations, numbered
 from tripstar.schemas import SCHEMAS
 
 GROUPS, PER_GROUP, GUESTS = 6, 12, 360
@@ -60,3 +61,19 @@ def test_numbers_have_no_gaps(spark):
     ids = spark.createDataFrame([(x,) for x in (5, 5, -3, 2 ** 40, None, 7)], "id long")
     rows = numbered(ids, "id", "n", buckets=3).collect()
     assert sorted(r["n"] for r in rows) == [0, 1, 2, 3] and {r["id"] for r in rows} == {5, -3, 2 ** 40, 7}
+
+
+def test_best_hotels_equal_a_full_ranking():
+    rng = np.random.default_rng(3)
+    tastes = rng.normal(size=(40, 4)).astype("float32")
+    traits = (rng.normal(size=(90, 4)) * rng.exponential(size=(90, 1))).astype("float32")
+    known = [sorted(rng.choice(120, size=k, replace=False).tolist()) for k in rng.integers(0, 30, 40)]
+    known[7] = list(range(88))
+    guests = pa.table({"guest": np.arange(40, dtype="int32"), "features": list(tastes),
+                       "known": pa.array(known, pa.list_(pa.int32()))})
+    houses = pa.table({"house": np.arange(90, dtype="int32"), "features": list(traits)})
+    found = best_of_block(guests, houses, 5, step=16, slab=8).to_pandas().groupby("guest")["house"].agg(set)
+    scores = tastes @ traits.T
+    for guest in range(40):
+        unknown = [h for h in np.argsort(-scores[guest]) if h not in known[guest]]
+        assert found[guest] == set(unknown[:5])

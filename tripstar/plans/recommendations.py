@@ -8,6 +8,8 @@ most different guests.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,25 +39,76 @@ def learn_tastes(stays: DataFrame, rank: int = 16, seed: int = 7) -> ALSModel:
                regParam=0.1, alpha=10.0, maxIter=10, seed=seed).fit(stays)
 
 
-def best_unknown(model: ALSModel, stays: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best hotels of each guest among those not stayed at: ``guest, house, score``.
+def _matrix(factors: pa.Table) -> np.ndarray:
+    features = factors["features"].combine_chunks()
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
 
-    A guest who knows ``m`` hotels needs the best ``n + m`` to be sure of ``n`` new ones.
-    Guests are therefore scored in classes by that number, each up to twice the last, so
-    an account that knows nearly all hotels costs no one else anything.
+
+def best_of_block(guests: pa.Table, houses: pa.Table, n: int, step: int = 256, slab: int = 4096) -> pa.Table:
+    """The ``n`` best of ``houses`` for each of ``guests`` that are not in their list ``known``.
+
+    Hotels come by falling length of their factors.  Once that length is too small for
+    a better score, a guest needs no further hotels, so the result is still exact.
+    """
+    tastes, traits = _matrix(guests), _matrix(houses)
+    length = np.linalg.norm(traits, axis=1)
+    order = np.argsort(-length, kind="stable")
+    traits, length, house = traits[order], length[order], houses["house"].to_numpy()[order]
+    by_id = np.argsort(house)
+    found = [[], [], []]
+    for start in range(0, len(tastes), step):
+        taste = tastes[start:start + step]
+        reach = np.linalg.norm(taste, axis=1) * np.float32(1.0001)
+        known = guests["known"].slice(start, step).combine_chunks()
+        owner = np.repeat(np.arange(len(taste)), known.value_lengths().to_numpy(zero_copy_only=False))
+        stayed = known.flatten().to_numpy(zero_copy_only=False)
+        at = by_id[np.minimum(np.searchsorted(house, stayed, sorter=by_id), len(house) - 1)]
+        here = house[at] == stayed
+        owner, at = owner[here], at[here]
+        score = np.full((len(taste), n), -np.inf, dtype=np.float32)
+        best = np.zeros((len(taste), n), dtype=house.dtype)
+        for first in range(0, len(house), slab):
+            live = np.flatnonzero(reach * length[first] >= score.min(axis=1))
+            if not len(live):
+                break
+            scores = taste[live] @ traits[first:first + slab].T
+            row = np.full(len(taste), -1)
+            row[live] = np.arange(len(live))
+            hide = (at >= first) & (at < first + slab) & (row[owner] >= 0)
+            scores[row[owner[hide]], at[hide] - first] = -np.inf
+            better = np.flatnonzero(scores.max(axis=1) > score[live].min(axis=1))
+            who = live[better]
+            both = np.hstack([score[who], scores[better]])
+            top = np.argpartition(-both, n - 1, axis=1)[:, :n]
+            ids = np.hstack([best[who], np.broadcast_to(house[first:first + slab], scores[better].shape)])
+            score[who], best[who] = np.take_along_axis(both, top, 1), np.take_along_axis(ids, top, 1)
+        real = np.isfinite(score)
+        found[0].append(np.repeat(guests["guest"].slice(start, step).to_numpy(), real.sum(axis=1)))
+        found[1].append(best[real])
+        found[2].append(score[real])
+    return pa.table([np.concatenate(part) for part in found], names=["guest", "house", "score"])
+
+
+def best_unknown(model: ALSModel, stays: DataFrame, n: int, guest_block: int = 131_072,
+                 house_block: int = 262_144) -> DataFrame:
+    """The best hotels of each guest among those not stayed at: ``guest, house, score``.
+
+    Guests and hotels are scored in pairs of blocks, each pair by one task, which returns
+    the ``n`` best hotels of its block; the ``n`` best of all are among these.
     """
-    needs = materialize(stays.groupBy("guest").agg(
-        F.ceil(F.log2(F.count(F.lit(1)) + n)).cast("int").alias("class")), "guest-classes")
-    found = None
-    for row in needs.select("class").distinct().orderBy("class").collect():
-        group = needs.where(F.col("class") == row["class"])
-        best = model.recommendForUserSubset(group, 2 ** row["class"]).select(
-            "guest", F.explode("recommendations").alias("best")).select(
-            "guest", F.col("best.house").alias("house"), F.col("best.rating").alias("score"))
-        found = best if found is None else found.unionByName(best)
-    if found is None:
-        return stays.select("guest", "house", F.lit(0.0).cast("float").alias("score")).limit(0)
-    return found.join(stays, ["guest", "house"], "left_anti")
+    known = stays.groupBy("guest").agg(F.collect_list("house").alias("known"))
+    guests = model.userFactors.withColumnRenamed("id", "guest").join(known, "guest")
+    houses = model.itemFactors.withColumnRenamed("id", "house")
+    last = [factors.agg(F.max("id")).first()[0] or 0 for factors in (model.userFactors, model.itemFactors)]
+
+    def paired(rows: DataFrame, key: str, size: int, other: str, end: int) -> DataFrame:
+        return rows.withColumn(f"{key}_block", F.floor(F.col(key) / size).cast("int")).withColumn(
+            f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(end))))
+
+    pair = ("guest_block", "house_block")
+    return paired(guests, "guest", guest_block, "house", last[1] // house_block).groupBy(*pair).cogroup(
+        paired(houses, "house", house_block, "guest", last[0] // guest_block).groupBy(*pair)).applyInArrow(
+        lambda some, offered: best_of_block(some, offered, n), "guest int, house int, score float")
 
 
 def hotel_recommendations(stays: DataFrame, hotels: DataFrame, customers: DataFrame,
