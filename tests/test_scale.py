@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-
 from tripstar.functions.keys import surrogate_key
 from tripstar.operators.dedup import spread, without_copies
 from tripstar.operators.joins import lookup, lookup_surrogate
