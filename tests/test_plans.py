@@ -63,3 +63,11 @@ def test_fact_from_distinct_staging_needs_no_shuffle(spark, small_dir):
     assert not shuffles.findall(plan) and "SortMergeJoin" not in plan
     raw = _plan(StarSchema.from_folder(spark, small_dir).fact_flight_bookings)
     assert len(shuffles.findall(raw)) == 1
+
+
+def test_daily_facts_from_distinct_staging_move_each_booking_once(spark, small_dir):
+    from tripstar.plans.warehouse import StarSchema
+    from tripstar.sources.tables import Sources
+    star = StarSchema(Sources(spark, small_dir), deduplicated=True)
+    for fact in (star.fact_daily_flight_bookings, star.fact_daily_hotel_bookings):
+        assert len(re.findall(r"^\(\d+\) Exchange$", _plan(fact), re.MULTILINE)) == 1

@@ -45,12 +45,13 @@ def without_copies(df: DataFrame, key: Sequence[str], write: Callable[[DataFrame
                    most: int = 8_000_000) -> DataFrame:
     """Distinct rows of ``df`` in their stored order, for tables with few copies.
 
-    Only a hash of each row's ``key`` is shuffled.  Rows whose hash occurs once are no
-    copies and stay where they are; the others are made distinct and stored with
-    ``write``, given a frame and a name.  With more than ``most`` repeated hashes, too
-    many to broadcast, all rows are shuffled.
+    Only a hash of each row's ``key`` is shuffled, cut to 48 bits to move fewer bytes;
+    different keys that share one are kept.  Rows whose hash occurs once are no copies and
+    stay where they are; the others are made distinct and stored with ``write``, given a
+    frame and a name.  With more than ``most`` repeated hashes, too many to broadcast, all
+    rows are shuffled.
     """
-    hashed = F.xxhash64(*key)
+    hashed = F.xxhash64(*key).bitwiseAND(F.lit((1 << 48) - 1))
     repeated = write(df.groupBy(hashed.alias("__repeated")).count().where("count > 1")
                      .select("__repeated"), "repeated_keys")
     found = repeated.count()

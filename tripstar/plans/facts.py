@@ -10,7 +10,8 @@ group.
 Plan shape: one shuffle to deduplicate the projected bookings, broadcast
 joins to the calendar and small dimensions, and a partial/final hash
 aggregate for the daily facts.  Distinct customer counts add one shuffle of
-already pre-aggregated (day, key, customer) rows.
+already pre-aggregated (day, key, customer) rows.  Bookings known to be distinct
+move once for both, as narrow rows by day and key.
 """
 
 from __future__ import annotations
@@ -104,29 +105,36 @@ def fact_hotel_bookings(bookings: DataFrame, dim_customers: DataFrame, dim_hotel
 
 def daily_flight_rows(bookings: DataFrame, dim_airlines: DataFrame,
                       dim_date: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Distinct seats with their calendar day and airline surrogate key."""
+    """Distinct seats with their calendar day and matched airline."""
     rows = _flights(bookings, deduplicated, ["customer_id", "airline_id", "departure_date", "price"])
     rows = calendar_lookup(rows, dim_date, "departure_date", "booking_date")
     return lookup(rows, dim_airlines, "airline_id", "nk_airline_id",
-                  {"airline_key": "sk_airline_id"})
+                  {"matched_airline_id": "nk_airline_id"})
 
 
 def aggregate_daily_flights(rows: DataFrame) -> DataFrame:
-    """Seats, revenue, mean price and distinct customers per day and airline."""
-    return (rows.groupBy("booking_date", F.col("airline_key").alias("airline_id"))
+    """Seats, revenue, mean price and distinct customers per day and airline.
+
+    Groups by the short natural key; its surrogate key is computed from the result.
+    """
+    airline = F.when(F.col("matched_airline_id").isNotNull(), surrogate_key("matched_airline_id"))
+    return (rows.groupBy("booking_date", "matched_airline_id")
             .agg(F.count(F.lit(1)).alias("total_bookings"),
                  F.sum("price").cast("long").alias("total_revenue"),
                  F.avg("price").cast("double").alias("avg_ticket_price"),
-                 F.count_distinct("customer_id").alias("unique_customers")))
+                 F.count_distinct("customer_id").alias("unique_customers"))
+            .select("booking_date", airline.alias("airline_id"), "total_bookings", "total_revenue",
+                    "avg_ticket_price", "unique_customers"))
 
 
 def fact_daily_flight_bookings(bookings: DataFrame, dim_airlines: DataFrame,
                                dim_date: DataFrame, as_of: AsOf = None,
                                deduplicated: bool = False) -> DataFrame:
     """Daily flight fact per departure day and airline (surrogate key)."""
-    daily = aggregate_daily_flights(daily_flight_rows(bookings, dim_airlines, dim_date,
-                                                      deduplicated))
-    return with_audit_columns(daily, as_of)
+    rows = daily_flight_rows(bookings, dim_airlines, dim_date, deduplicated)
+    if deduplicated:
+        rows = rows.repartition("booking_date", "matched_airline_id")
+    return with_audit_columns(aggregate_daily_flights(rows), as_of)
 
 
 def daily_hotel_rows(bookings: DataFrame, dim_hotel: DataFrame,
@@ -155,5 +163,7 @@ def fact_daily_hotel_bookings(bookings: DataFrame, dim_hotel: DataFrame,
                               dim_date: DataFrame, as_of: AsOf = None,
                               deduplicated: bool = False) -> DataFrame:
     """Daily hotel fact per check-in day and hotel (natural key)."""
-    daily = aggregate_daily_hotels(daily_hotel_rows(bookings, dim_hotel, dim_date, deduplicated))
-    return with_audit_columns(daily, as_of)
+    rows = daily_hotel_rows(bookings, dim_hotel, dim_date, deduplicated)
+    if deduplicated:
+        rows = rows.repartition("booking_date", "matched_hotel_id")
+    return with_audit_columns(aggregate_daily_hotels(rows), as_of)
